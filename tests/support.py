@@ -32,7 +32,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else "NaN"
     if isinstance(v, dt.datetime):
