@@ -233,3 +233,9 @@ SELECT coalesce(s.job_id, l.job_id) AS job_id, s.current_status,
        WHEN s.current_status IN ('EXTRACTED', 'RUNNING', 'TRANDFORMED') AND coalesce(l.landed_rows, 0) = 0 THEN 'missing_rows'
        WHEN coalesce(l.after_t, 0) > 0 THEN 'stale_output' END AS issue
 FROM s FULL OUTER JOIN l ON s.job_id = l.job_id"""
+
+# Jobs currently EXTRACTED, with their landed row count and output folder.
+TRANSFORM_PENDING_BATCHES_SQL = f"""WITH r AS ({READY_BATCHES_SQL})
+SELECT r.job_id, (SELECT count(*) FROM card_txns t WHERE t.job_id = r.job_id) AS input_rows,
+  'processed/credit_card/job_id=' || r.job_id AS processed_path
+FROM r"""

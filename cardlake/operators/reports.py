@@ -371,3 +371,36 @@ SELECT job_id, card_company, count(*) AS total_txns,
   {S.rate3(S.count_if("txn_status = 'Approved'"), 'count(*)')} AS approval_rate_pct
 FROM typed GROUP BY ALL
 ORDER BY job_id, approved_amount DESC NULLS LAST, card_company NULLS LAST"""
+
+_BUNDLE_SQL = {
+    "High_Risk_Txns": HIGH_RISK_TXNS_SQL,
+    "Merchant_Performance": MERCHANT_PERFORMANCE_SQL,
+    "Customer_Segments": CUSTOMER_SEGMENTS_SQL,
+    "Fraud_Alerts": FRAUD_ALERTS_SQL,
+    "Category_Revenue": CATEGORY_REVENUE_SQL,
+    "Reversal_Impact": REVERSAL_IMPACT_SQL,
+    "Bill_Cycle_Anomaly": BILL_CYCLE_ANOMALIES_SQL,
+    "Payment_Method": PAYMENT_METHOD_EFFICIENCY_SQL,
+    "Geographic_Risk": GEOGRAPHIC_RISK_SQL,
+    "Card_Company_Performance": CARD_COMPANY_PERFORMANCE_SQL,
+}
+
+_COUNTS_SQL = " UNION ALL ".join(
+    [f"SELECT job_id, 'Input' AS report, count(*) AS n FROM card_txns GROUP BY job_id"]
+    + [f"SELECT job_id, '{name}', count(*) FROM ({sql}) GROUP BY job_id" for name, sql in _BUNDLE_SQL.items()]
+)
+
+_NAMES_SQL = ", ".join(f"('{n}')" for n in ["Input", *_BUNDLE_SQL])
+
+# Rows per batch of the input and of each report, 0 where a report gives none.
+REPORT_BUNDLE_SQL = f"""WITH c AS ({_COUNTS_SQL}),
+names(report) AS (VALUES {_NAMES_SQL}),
+jobs AS (SELECT DISTINCT job_id FROM card_txns)
+SELECT jobs.job_id, names.report, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM jobs CROSS JOIN names LEFT JOIN c ON c.job_id = jobs.job_id AND c.report = names.report"""
+
+# The same counts per (report, job_id) for the ten reports only.
+REPORT_EXPORT_SQL = f"""SELECT report, job_id, row_count FROM ({REPORT_BUNDLE_SQL}) WHERE report <> 'Input'"""
+
+# The manifest of the batch with the smallest id.
+TRANSFORM_BATCH_SQL = f"""SELECT * FROM ({REPORT_BUNDLE_SQL}) WHERE job_id = (SELECT min(job_id) FROM card_txns)"""
