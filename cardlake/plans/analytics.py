@@ -70,3 +70,15 @@ def approx_distinct_cardholders_by_city(spark: SparkSession, tables_dir: str) ->
 
 def amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.amount_quantiles_by_category(card_txns(spark, tables_dir))
+
+
+def customer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cardlake.operators import learn
+
+    return learn.customer_clusters(card_txns(spark, tables_dir))
+
+
+def decline_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cardlake.operators import learn
+
+    return learn.decline_propensity(card_txns(spark, tables_dir))
