@@ -66,5 +66,9 @@ def normal_form(c: str | Column) -> Column:
 
 
 def is_status(status: str, c: str | Column = "txn_status") -> Column:
-    """True where the status equals ``status`` exactly (case and spaces matter)."""
-    return F.coalesce(_col(c) == F.lit(status), F.lit(False))
+    """True where the status equals ``status`` exactly (case and spaces matter).
+
+    NULL for a NULL status, which filters, ``count_if`` and ``when`` treat as
+    false; a plain equality also lets the filter reach the Parquet scan.
+    """
+    return _col(c) == F.lit(status)

@@ -18,7 +18,7 @@ session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain signed decimal number: digits with an optional fraction, no
@@ -49,17 +49,33 @@ def cents(c: str | Column = "txn_amount") -> Column:
     return (amount(c) * 100).cast("bigint")
 
 
-def _time_part(t: Column, group: int) -> Column:
-    return F.regexp_extract(t, EVENT_TIME, group).try_cast("int")
+CENTS = "_cents"
+
+
+def with_cents(df: DataFrame, c: str = "txn_amount") -> DataFrame:
+    """``df`` with the amount in hundredths as column ``_cents``, parsed once per row."""
+    return df.withColumn(CENTS, cents(c))
+
+
+# Character positions of the date-time parts in ``yyyy-MM-dd HH:mm:ss``.
+_PARTS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+
+
+def _part(t: Column, index: int) -> Column:
+    pos, length = _PARTS[index]
+    return F.substring(t, pos, length).try_cast("int")
 
 
 def event_ts(c: str | Column = "txn_datetime") -> Column:
-    """Landed event-time text as a UTC TIMESTAMP, NULL when not parseable."""
+    """Landed event-time text as a UTC TIMESTAMP, NULL when not parseable.
+
+    One regular-expression match checks the layout; the parts are then
+    fixed-position substrings, and ``try_make_timestamp`` rejects
+    impossible dates.
+    """
     t = F.trim(_col(c))
-    hms = [F.coalesce(_time_part(t, g), F.lit(0)) for g in (4, 5, 6)]
-    ts = F.try_make_timestamp(
-        _time_part(t, 1), _time_part(t, 2), _time_part(t, 3), *hms, timezone=F.lit("UTC")
-    )
+    hms = [F.coalesce(_part(t, i), F.lit(0)) for i in (3, 4, 5)]
+    ts = F.try_make_timestamp(_part(t, 0), _part(t, 1), _part(t, 2), *hms, timezone=F.lit("UTC"))
     return F.when(t.rlike(EVENT_TIME), ts)
 
 
@@ -72,7 +88,7 @@ def event_date(c: str | Column = "txn_datetime") -> Column:
 def event_hour(c: str | Column = "txn_datetime") -> Column:
     """Hour of day (0-23) of ``event_ts``; a bare date is hour 0."""
     t = F.trim(_col(c))
-    return F.when(event_ts(c).isNotNull(), F.coalesce(_time_part(t, 4), F.lit(0)))
+    return F.when(event_ts(c).isNotNull(), F.coalesce(_part(t, 3), F.lit(0)))
 
 
 def event_month(c: str | Column = "txn_datetime") -> Column:

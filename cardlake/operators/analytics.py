@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, MERCHANT_CATEGORIES, PENDING, REVERSED, is_status
-from cardlake.functions.parse import amount, cents, event_date, event_hour, event_month, event_ts
+from cardlake.functions.parse import CENTS, amount, cents, event_date, event_hour, event_month, event_ts, with_cents
 from cardlake.operators import reports
 
 
@@ -29,11 +29,12 @@ def merchant_performance_all_time(df: DataFrame) -> DataFrame:
 
 def reversal_rate_by_merchant(df: DataFrame) -> DataFrame:
     """Per merchant: rows, reversals, reversal rate (3 places) and reversed amount."""
+    df = with_cents(df)
     reversed_ = is_status(REVERSED)
     agg = df.groupBy("merch_name").agg(
         F.count(F.lit(1)).alias("txn_rows"),
         money.count_where(reversed_).alias("reversed_rows"),
-        money.sum2(F.when(reversed_, cents())).alias("reversed_amount"),
+        money.sum2(F.when(reversed_, F.col(CENTS))).alias("reversed_amount"),
     )
     return agg.select(
         "merch_name",
@@ -46,7 +47,8 @@ def reversal_rate_by_merchant(df: DataFrame) -> DataFrame:
 
 def customer_profile(df: DataFrame) -> DataFrame:
     """One row per cardholder: activity, cards, time span, approved spend, band."""
-    approved_cents = F.sum(F.when(is_status(APPROVED), cents()))
+    df = with_cents(df)
+    approved_cents = F.sum(F.when(is_status(APPROVED), F.col(CENTS)))
     agg = df.groupBy("person_name").agg(
         F.count(F.lit(1)).alias("txn_rows"),
         F.countDistinct("card_number").alias("card_count"),
@@ -71,21 +73,23 @@ def customer_profile(df: DataFrame) -> DataFrame:
 
 def monthly_spend_by_person(df: DataFrame) -> DataFrame:
     """Approved spend and count per cardholder and calendar month of the event time."""
+    df = with_cents(df)
     return (
         df.where(is_status(APPROVED) & event_ts().isNotNull())
         .groupBy("person_name", event_month().alias("month"))
-        .agg(money.sum2(cents()).alias("spend"), F.count(F.lit(1)).alias("txn_count"))
+        .agg(money.sum2(F.col(CENTS)).alias("spend"), F.count(F.lit(1)).alias("txn_count"))
     )
 
 
 def daily_kpis(df: DataFrame) -> DataFrame:
     """Per event date (NULL for unparseable times): rows, approvals, declines, rate, amount."""
+    df = with_cents(df)
     approved = is_status(APPROVED)
     agg = df.groupBy(event_date().alias("txn_date")).agg(
         F.count(F.lit(1)).alias("txn_rows"),
         money.count_where(approved).alias("approved_rows"),
         money.count_where(is_status(DECLINED)).alias("declined_rows"),
-        money.sum2(F.when(approved, cents())).alias("approved_amount"),
+        money.sum2(F.when(approved, F.col(CENTS))).alias("approved_amount"),
     )
     return agg.select(
         "txn_date",
@@ -99,7 +103,8 @@ def daily_kpis(df: DataFrame) -> DataFrame:
 
 def net_spend_by_person(df: DataFrame) -> DataFrame:
     """Approved purchases, approved refunds and their difference per cardholder."""
-    c = cents()
+    df = with_cents(df)
+    c = F.col(CENTS)
     agg = (
         df.where(is_status(APPROVED))
         .groupBy("person_name")
@@ -122,10 +127,11 @@ def net_spend_by_person(df: DataFrame) -> DataFrame:
 
 def hour_of_day_profile(df: DataFrame) -> DataFrame:
     """Per hour of the event time (NULL hour for unparseable times): activity and decline rate."""
+    df = with_cents(df)
     agg = df.groupBy(event_hour().alias("hour")).agg(
         F.count(F.lit(1)).alias("txn_rows"),
         money.count_where(is_status(DECLINED)).alias("declined_rows"),
-        money.avg2(cents()).alias("avg_amount"),
+        money.avg2(F.col(CENTS)).alias("avg_amount"),
     )
     return agg.select(
         "hour",
@@ -142,12 +148,13 @@ def category_city_rollup(df: DataFrame) -> DataFrame:
     ``grouping_id`` tells a rolled-up NULL from a NULL label, so a NULL
     category or city keeps its own 'city' or 'category' row.
     """
+    df = with_cents(df)
     agg = (
         df.where(F.col("txn_status").isin(APPROVED, PENDING))
         .rollup("merch_cat", "city")
         .agg(
             F.grouping_id().alias("_gid"),
-            money.sum2(cents()).alias("revenue"),
+            money.sum2(F.col(CENTS)).alias("revenue"),
             F.count(F.lit(1)).alias("txn_volume"),
         )
     )

@@ -89,27 +89,72 @@ def card_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     A session starts at a card's first row and wherever the gap to the
     previous row exceeds the limit (exactly the limit continues it).
+
+    Row-level windows are keyed by card *and day*, so a card with a very
+    large share of all rows is spread over its days. Only the per-day
+    boundaries (first and last time, last session start: one row per card
+    and day) are ordered per card, to link a day to the card's previous
+    active day:
+
+    1. a day's first row starts a session if the previous active day's last
+       row is more than the gap before it; any other row if the previous row
+       of its day is;
+    2. a row's session start is the latest start so far in its day, or else
+       the latest start of the card's earlier days;
+    3. sessions are aggregated by (card, session start).
     """
+    gap_us = gap_minutes * 60_000_000
     ts = event_ts()
     rows = df.where(F.col("card_number").isNotNull() & ts.isNotNull()).select(
         "card_number",
-        ts.alias("ts"),
+        F.unix_micros(ts).alias("us"),
         is_status(DECLINED).alias("_declined"),
         cents().alias("_cents"),
+    ).withColumn("day", F.floor(F.col("us") / DAY_US))
+
+    per_card_days = Window.partitionBy("card_number").orderBy("day")
+    days = (
+        rows.groupBy("card_number", "day")
+        .agg(F.max("us").alias("_last"))
+        .select("card_number", "day", F.lag("_last").over(per_card_days).alias("_prev_last"))
+    )
+    in_day = Window.partitionBy("card_number", "day").orderBy("us")
+    prev = F.lag("us").over(in_day)
+    gap_to_prev = F.when(prev.isNotNull(), F.col("us") - prev).otherwise(F.col("us") - F.col("_prev_last"))
+    flagged = rows.join(days, ["card_number", "day"]).withColumn(
+        "_start", F.when(F.coalesce(gap_to_prev > gap_us, F.lit(True)), F.col("us"))
+    )
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = flagged.withColumn("_start_in_day", F.max("_start").over(so_far))
+
+    carried = (
+        flagged.groupBy("card_number", "day")
+        .agg(F.max("_start").alias("_day_start"))
+        .select(
+            "card_number",
+            "day",
+            F.max("_day_start")
+            .over(per_card_days.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_carried"),
+        )
     )
-    by_card = Window.partitionBy("card_number").orderBy("ts")
-    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(by_card))
-    starts = rows.withColumn("_new", F.coalesce(gap > gap_minutes * 60_000_000, F.lit(True)).cast("int"))
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(by_card.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sessions = flagged.join(carried, ["card_number", "day"]).withColumn(
+        "_session", F.coalesce("_start_in_day", "_carried")
     )
-    return numbered.groupBy("card_number", "_session").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
+    agg = sessions.groupBy("card_number", "_session").agg(
+        F.max("us").alias("_end"),
         F.count(F.lit(1)).alias("txn_rows"),
         F.count_if("_declined").alias("declined_rows"),
         money.sum2("_cents").alias("amount"),
-    ).drop("_session")
+    )
+    return agg.select(
+        "card_number",
+        F.timestamp_micros("_session").alias("session_start"),
+        F.timestamp_micros("_end").alias("session_end"),
+        "txn_rows",
+        "declined_rows",
+        "amount",
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, LANDED_FIELDS, PENDING, REVERSED, is_status
-from cardlake.functions.parse import amount, cents, event_date
+from cardlake.functions.parse import CENTS, amount, cents, event_date, with_cents
 
 BATCH = ("job_id",)
 
@@ -61,6 +61,11 @@ def _order(by: Sequence[str], measure: str, keys: Sequence[str]) -> list[Column]
     )
 
 
+def _sorted(df: DataFrame, ordered: bool, order: list[Column]) -> DataFrame:
+    """``df`` in report order, or as is where the order would be lost (saving, counting)."""
+    return df.orderBy(*order) if ordered else df
+
+
 def spend_band(total_cents: Column) -> Column:
     """Premium above 500,000.00, Regular above 100,000.00, else Low-Value (NULL too)."""
     return (
@@ -91,39 +96,42 @@ def high_risk_txns(
     ).select(*cols)
 
 
-def merchant_performance(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
+def merchant_performance(df: DataFrame, by: Sequence[str] = BATCH, ordered: bool = True) -> DataFrame:
     """Volume, revenue, mean ticket and approval rate per merchant and category.
 
     Revenue counts rows of every status (declined and reversed included); a
     NULL amount counts in ``total_txns`` but not in the sum or the mean.
     """
+    df = with_cents(df)
     keys = ["merch_name", "merch_cat"]
     agg = df.groupBy(*_keys(by, *keys)).agg(
         F.count(F.lit(1)).alias("total_txns"),
-        money.sum2(cents()).alias("total_revenue"),
-        money.avg2(cents()).alias("avg_txn"),
+        money.sum2(F.col(CENTS)).alias("total_revenue"),
+        money.avg2(F.col(CENTS)).alias("avg_txn"),
         money.count_where(is_status(APPROVED)).alias("_approved"),
     )
-    return agg.select(
+    out = agg.select(
         *by,
         *keys,
         "total_txns",
         "total_revenue",
         "avg_txn",
         money.rate("_approved", "total_txns").alias("approval_rate_pct"),
-    ).orderBy(*_order(by, "total_revenue", keys))
+    )
+    return _sorted(out, ordered, _order(by, "total_revenue", keys))
 
 
 def customer_segments(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     """Approved spend per cardholder and card company, banded in three tiers."""
+    df = with_cents(df)
     keys = ["person_name", "card_company"]
     agg = (
         df.where(is_status(APPROVED))
         .groupBy(*_keys(by, *keys))
         .agg(
-            F.sum(cents()).alias("_spend_cents"),
+            F.sum(F.col(CENTS)).alias("_spend_cents"),
             F.count(F.lit(1)).alias("txn_count"),
-            money.avg2(cents()).alias("avg_ticket_size"),
+            money.avg2(F.col(CENTS)).alias("avg_ticket_size"),
         )
     )
     return agg.select(
@@ -149,15 +157,16 @@ def fraud_alerts(df: DataFrame, by: Sequence[str] = BATCH, min_declines: int = 4
     )
 
 
-def category_revenue(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
+def category_revenue(df: DataFrame, by: Sequence[str] = BATCH, ordered: bool = True) -> DataFrame:
     """Approved plus pending revenue and volume per merchant category and city."""
+    df = with_cents(df)
     keys = ["merch_cat", "city"]
-    return (
+    out = (
         df.where(F.col("txn_status").isin(APPROVED, PENDING))
         .groupBy(*_keys(by, *keys))
-        .agg(money.sum2(cents()).alias("category_revenue"), F.count(F.lit(1)).alias("txn_volume"))
-        .orderBy(*_order(by, "category_revenue", keys))
+        .agg(money.sum2(F.col(CENTS)).alias("category_revenue"), F.count(F.lit(1)).alias("txn_volume"))
     )
+    return _sorted(out, ordered, _order(by, "category_revenue", keys))
 
 
 def reversal_impact(df: DataFrame, by: Sequence[str] = BATCH, score_unit_cents: int = 10_000_000) -> DataFrame:
@@ -166,11 +175,12 @@ def reversal_impact(df: DataFrame, by: Sequence[str] = BATCH, score_unit_cents:
     The score is the reversed total divided by 100,000, truncated toward
     zero (199,999.99 gives 1).
     """
+    df = with_cents(df)
     keys = ["person_name", "card_company"]
     agg = (
         df.where(is_status(REVERSED))
         .groupBy(*_keys(by, *keys))
-        .agg(F.sum(cents()).alias("_cents"), F.count(F.lit(1)).alias("reversal_count"))
+        .agg(F.sum(F.col(CENTS)).alias("_cents"), F.count(F.lit(1)).alias("reversal_count"))
     )
     return agg.select(
         *by,
@@ -187,19 +197,20 @@ def bill_cycle_anomalies(df: DataFrame, by: Sequence[str] = BATCH, min_txns: int
     The label is the month name as landed, unrelated to the event time, and
     compared exactly ('March' and 'march' differ).
     """
+    df = with_cents(df)
     keys = ["person_name", "bill_cyc"]
     return (
         df.groupBy(*_keys(by, *keys))
         .agg(
             F.count(F.lit(1)).alias("txns_per_cycle"),
-            money.sum2(cents()).alias("spend_per_cycle"),
-            money.avg2(cents()).alias("avg_per_txn"),
+            money.sum2(F.col(CENTS)).alias("spend_per_cycle"),
+            money.avg2(F.col(CENTS)).alias("avg_per_txn"),
         )
         .where(F.col("txns_per_cycle") >= min_txns)
     )
 
 
-def payment_method_efficiency(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
+def payment_method_efficiency(df: DataFrame, by: Sequence[str] = BATCH, ordered: bool = True) -> DataFrame:
     """Approved count and volume, mean approved ticket and success rate per method.
 
     ``processed_volume`` sums approved amounts each first rounded half-up to
@@ -207,12 +218,13 @@ def payment_method_efficiency(df: DataFrame, by: Sequence[str] = BATCH) -> DataF
     left out. The NULL method keeps its row but has NULL ``total_txns`` and
     ``success_rate``, as a NULL key has no match among all rows.
     """
+    df = with_cents(df)
     approved = is_status(APPROVED)
     unit_amount = F.round(amount("txn_amount"), 0).cast("bigint")
     agg = df.groupBy(*_keys(by, "pay_meth")).agg(
         money.count_where(approved).alias("successful_txns"),
         F.sum(F.when(approved, unit_amount)).alias("processed_volume"),
-        money.avg2(F.when(approved, cents())).alias("avg_txn_size"),
+        money.avg2(F.when(approved, F.col(CENTS))).alias("avg_txn_size"),
         F.count(F.lit(1)).alias("_n"),
     )
     known = F.col("pay_meth").isNotNull()
@@ -220,7 +232,7 @@ def payment_method_efficiency(df: DataFrame, by: Sequence[str] = BATCH) -> DataF
     success = (money.half_up_div(F.col("successful_txns") * 10_000, F.col("_n")).cast("decimal(20,0)") / 100).cast(
         "decimal(5,2)"
     )
-    return (
+    out = (
         agg.where(F.col("successful_txns") > 0)
         .select(
             *by,
@@ -231,8 +243,8 @@ def payment_method_efficiency(df: DataFrame, by: Sequence[str] = BATCH) -> DataF
             total.alias("total_txns"),
             F.when(known, success).alias("success_rate"),
         )
-        .orderBy(*_order(by, "processed_volume", ["pay_meth"]))
     )
+    return _sorted(out, ordered, _order(by, "processed_volume", ["pay_meth"]))
 
 
 def geographic_risk(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
@@ -241,10 +253,11 @@ def geographic_risk(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     ``risk_score`` is count x the already rounded mean / 1,000,000, rounded
     half-up (four declines averaging 166,666.67 give 1).
     """
+    df = with_cents(df)
     agg = (
         df.where(is_status(DECLINED))
         .groupBy(*_keys(by, "city"))
-        .agg(F.count(F.lit(1)).alias("decline_count"), money.avg2_cents(cents()).alias("_avg_cents"))
+        .agg(F.count(F.lit(1)).alias("decline_count"), money.avg2_cents(F.col(CENTS)).alias("_avg_cents"))
     )
     score = money.half_up_div(F.col("decline_count") * F.col("_avg_cents"), F.lit(100_000_000))
     return agg.select(
@@ -256,27 +269,29 @@ def geographic_risk(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     )
 
 
-def card_company_performance(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
+def card_company_performance(df: DataFrame, by: Sequence[str] = BATCH, ordered: bool = True) -> DataFrame:
     """Total count, approved and declined amounts and approval rate per card company.
 
     Rows of another status add 0 to an amount, so a company without
     approvals shows 0 rather than NULL.
     """
-    c = cents()
+    df = with_cents(df)
+    c = F.col(CENTS)
     agg = df.groupBy(*_keys(by, "card_company")).agg(
         F.count(F.lit(1)).alias("total_txns"),
         money.sum2(F.when(is_status(APPROVED), c).otherwise(F.lit(0))).alias("approved_amount"),
         money.sum2(F.when(is_status(DECLINED), c).otherwise(F.lit(0))).alias("declined_amount"),
         money.count_where(is_status(APPROVED)).alias("_approved"),
     )
-    return agg.select(
+    out = agg.select(
         *by,
         "card_company",
         "total_txns",
         "approved_amount",
         "declined_amount",
         money.rate("_approved", "total_txns").alias("approval_rate_pct"),
-    ).orderBy(*_order(by, "approved_amount", ["card_company"]))
+    )
+    return _sorted(out, ordered, _order(by, "approved_amount", ["card_company"]))
 
 
 REPORTS = {
@@ -293,9 +308,19 @@ REPORTS = {
 }
 
 
-def all_reports(df: DataFrame, by: Sequence[str] = BATCH) -> dict[str, DataFrame]:
-    """The ten reports over ``df``, keyed by report name, in bundle order."""
-    return {name: fn(df, by=by) for name, fn in REPORTS.items()}
+SORTED_REPORTS = {"merchant_performance", "category_revenue", "payment_method_efficiency", "card_company_performance"}
+
+
+def all_reports(df: DataFrame, by: Sequence[str] = BATCH, ordered: bool = True) -> dict[str, DataFrame]:
+    """The ten reports over ``df``, keyed by report name, in bundle order.
+
+    ``ordered=False`` skips the four global sorts, for results that are
+    saved to partitioned datasets or counted, where order is not kept.
+    """
+    return {
+        name: fn(df, by=by, ordered=ordered) if name in SORTED_REPORTS else fn(df, by=by)
+        for name, fn in REPORTS.items()
+    }
 
 
 # ---------------------------------------------------------------------------
