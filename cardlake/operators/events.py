@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, is_status
-from cardlake.functions.parse import cents, event_ts
+from cardlake.functions.parse import amount, cents, event_date, event_ts
 
 DAY_US = 86_400_000_000
 
@@ -157,6 +157,50 @@ def card_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def decline_burst_details(df: DataFrame, min_declines: int = 4, span_us: int = DAY_US) -> DataFrame:
+    """Every declined row inside each flagged card's busiest 24-hour span.
+
+    The bursts (one row per flagged card) are joined back to the card's
+    declined rows with a time-range condition, so the investigation list
+    shows exactly the rows that made the card's count.
+    """
+    bursts = decline_bursts(df, min_declines, span_us).select(
+        F.col("card_number").alias("_card"), "burst_start", "max_declines_24h"
+    )
+    ts = event_ts()
+    declined = df.where(is_status(DECLINED) & F.col("card_number").isNotNull() & ts.isNotNull()).select(
+        "job_id", "source_file", "person_name", "card_number", "txn_datetime", "merch_name", "txn_amount",
+        ts.alias("txn_ts"),
+    )
+    start_us = F.unix_micros("burst_start")
+    inside = (F.unix_micros("txn_ts") >= start_us) & (F.unix_micros("txn_ts") < start_us + span_us)
+    joined = declined.join(bursts, (declined["card_number"] == bursts["_card"]) & inside)
+    return joined.select(
+        "card_number", "burst_start", "max_declines_24h", "job_id", "source_file", "person_name",
+        "txn_datetime", "txn_ts", "merch_name", amount().alias("txn_amount"),
+    )
+
+
+def merchant_daily_revenue(df: DataFrame, days: int = 28) -> DataFrame:
+    """Approved revenue per merchant and event date, with a trailing ``days``-day total.
+
+    Days are aggregated first; the trailing window then runs over one row
+    per merchant and day.
+    """
+    approved = df.where(is_status(APPROVED) & event_ts().isNotNull())
+    daily = approved.groupBy("merch_name", event_date().alias("txn_date")).agg(
+        F.count(F.lit(1)).alias("approved_rows"), F.sum(cents()).alias("_cents")
+    )
+    trailing = Window.partitionBy("merch_name").orderBy(F.unix_date("txn_date")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "merch_name",
+        "txn_date",
+        "approved_rows",
+        money.cents_to_double("_cents").alias("revenue"),
+        money.cents_to_double(F.sum("_cents").over(trailing)).alias("revenue_28d"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same views stated in SQL (DuckDB dialect), over every landed row.
 
@@ -192,3 +236,21 @@ s AS (SELECT *, sum(new) OVER (PARTITION BY card_number ORDER BY ts ROWS UNBOUND
 SELECT card_number, min(ts) AS session_start, max(ts) AS session_end, count(*) AS txn_rows,
   count(*) FILTER (WHERE txn_status = 'Declined') AS declined_rows, {S.sum2()} AS amount
 FROM s GROUP BY card_number, sid"""
+
+CARD_DECLINE_BURST_DETAILS_SQL = f"""WITH {S.TYPED_CTE},
+d AS (SELECT * FROM typed WHERE txn_status = 'Declined' AND card_number IS NOT NULL AND ts IS NOT NULL),
+b AS ({CARD_DECLINE_VELOCITY_SQL})
+SELECT d.card_number, b.burst_start, b.max_declines_24h, d.job_id, d.source_file, d.person_name,
+  d.txn_datetime, d.ts AS txn_ts, d.merch_name, d.amt AS txn_amount
+FROM d JOIN b ON d.card_number = b.card_number
+  AND d.ts >= b.burst_start AND d.ts < b.burst_start + INTERVAL 24 HOURS"""
+
+MERCHANT_DAILY_REVENUE_SQL = f"""WITH {S.TYPED_CTE},
+g AS (
+  SELECT merch_name, CAST(ts AS DATE) AS txn_date, count(*) AS approved_rows, sum(cents) AS c
+  FROM typed WHERE txn_status = 'Approved' AND ts IS NOT NULL GROUP BY ALL
+)
+SELECT a.merch_name, a.txn_date, a.approved_rows, CAST(a.c AS DOUBLE) / 100 AS revenue,
+  CAST(sum(b.c) AS DOUBLE) / 100 AS revenue_28d
+FROM g a JOIN g b ON a.merch_name IS NOT DISTINCT FROM b.merch_name AND b.txn_date BETWEEN a.txn_date - 27 AND a.txn_date
+GROUP BY a.merch_name, a.txn_date, a.approved_rows, a.c"""

@@ -22,3 +22,11 @@ def decline_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.card_sessions(card_txns(spark, tables_dir))
+
+
+def card_decline_burst_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.decline_burst_details(card_txns(spark, tables_dir))
+
+
+def merchant_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.merchant_daily_revenue(card_txns(spark, tables_dir))
