@@ -66,11 +66,16 @@ def _sorted(df: DataFrame, ordered: bool, order: list[Column]) -> DataFrame:
     return df.orderBy(*order) if ordered else df
 
 
-def spend_band(total_cents: Column) -> Column:
-    """Premium above 500,000.00, Regular above 100,000.00, else Low-Value (NULL too)."""
+def spend_band(
+    total_cents: Column, premium_above: int = PREMIUM_ABOVE_CENTS, regular_above: int = REGULAR_ABOVE_CENTS
+) -> Column:
+    """Premium above 500,000.00, Regular above 100,000.00, else Low-Value (NULL too).
+
+    Band edges are in hundredths and strict.
+    """
     return (
-        F.when(total_cents > PREMIUM_ABOVE_CENTS, "Premium")
-        .when(total_cents > REGULAR_ABOVE_CENTS, "Regular")
+        F.when(total_cents > premium_above, "Premium")
+        .when(total_cents > regular_above, "Regular")
         .otherwise("Low-Value")
     )
 
@@ -121,7 +126,12 @@ def merchant_performance(df: DataFrame, by: Sequence[str] = BATCH, ordered: bool
     return _sorted(out, ordered, _order(by, "total_revenue", keys))
 
 
-def customer_segments(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
+def customer_segments(
+    df: DataFrame,
+    by: Sequence[str] = BATCH,
+    premium_above: int = PREMIUM_ABOVE_CENTS,
+    regular_above: int = REGULAR_ABOVE_CENTS,
+) -> DataFrame:
     """Approved spend per cardholder and card company, banded in three tiers."""
     df = with_cents(df)
     keys = ["person_name", "card_company"]
@@ -140,7 +150,7 @@ def customer_segments(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
         money.cents_to_double("_spend_cents").alias("total_spend"),
         "txn_count",
         "avg_ticket_size",
-        spend_band(F.col("_spend_cents")).alias("customer_segment"),
+        spend_band(F.col("_spend_cents"), premium_above, regular_above).alias("customer_segment"),
     )
 
 
@@ -157,12 +167,14 @@ def fraud_alerts(df: DataFrame, by: Sequence[str] = BATCH, min_declines: int = 4
     )
 
 
-def category_revenue(df: DataFrame, by: Sequence[str] = BATCH, ordered: bool = True) -> DataFrame:
+def category_revenue(
+    df: DataFrame, by: Sequence[str] = BATCH, ordered: bool = True, statuses: Sequence[str] = (APPROVED, PENDING)
+) -> DataFrame:
     """Approved plus pending revenue and volume per merchant category and city."""
     df = with_cents(df)
     keys = ["merch_cat", "city"]
     out = (
-        df.where(F.col("txn_status").isin(APPROVED, PENDING))
+        df.where(F.col("txn_status").isin(list(statuses)))
         .groupBy(*_keys(by, *keys))
         .agg(money.sum2(F.col(CENTS)).alias("category_revenue"), F.count(F.lit(1)).alias("txn_volume"))
     )
@@ -247,7 +259,7 @@ def payment_method_efficiency(df: DataFrame, by: Sequence[str] = BATCH, ordered:
     return _sorted(out, ordered, _order(by, "processed_volume", ["pay_meth"]))
 
 
-def geographic_risk(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
+def geographic_risk(df: DataFrame, by: Sequence[str] = BATCH, score_unit: int = 1_000_000) -> DataFrame:
     """Decline count, mean declined amount and a rounded risk score per city.
 
     ``risk_score`` is count x the already rounded mean / 1,000,000, rounded
@@ -259,7 +271,7 @@ def geographic_risk(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
         .groupBy(*_keys(by, "city"))
         .agg(F.count(F.lit(1)).alias("decline_count"), money.avg2_cents(F.col(CENTS)).alias("_avg_cents"))
     )
-    score = money.half_up_div(F.col("decline_count") * F.col("_avg_cents"), F.lit(100_000_000))
+    score = money.half_up_div(F.col("decline_count") * F.col("_avg_cents"), F.lit(score_unit * 100))
     return agg.select(
         *by,
         "city",

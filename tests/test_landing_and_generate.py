@@ -69,3 +69,26 @@ def test_generation_is_seeded_and_valid(spark):
     assert stats.bad_iban == 0 and stats.bad_len == 0 and stats.missing == 0
     assert "2026-01-01 00:00:00" <= stats.lo and stats.hi < "2026-01-11 00:00:00"
     assert stats.amin >= 0 and stats.amax <= 99999.99
+
+
+def test_reloading_a_batch_replaces_only_it(spark):
+    from cardlake.plans import curated
+    from cardlake.sources import spec as specs
+    from cardlake.sources.tables import card_txns, schema_specs
+
+    d = data_dir("sf0.001")
+    fields = specs.load_spec(schema_specs(spark, d), specs.LANDING_SPEC)
+    rows = card_txns(spark, d)
+    first = rows.agg(F.min("job_id")).first()[0]
+    typed_path = work_path(spark, "test_typed", fresh=True)
+    curated.load_typed_table(rows, fields, typed_path)
+    curated.load_typed_table(rows.where(F.col("job_id") == first), fields, typed_path)
+    typed = curated.read_typed(spark, typed_path, curated.TYPED_SCHEMA)
+    assert typed.count() == rows.count()
+
+    table = work_path(spark, "test_curated", fresh=True)
+    curated.merge_batches(rows, fields, table)
+    before = sorted(map(tuple, curated.read_typed(spark, table, curated.CURATED_SCHEMA).collect()), key=repr)
+    curated.merge_batches(rows.where(F.col("job_id") == first), fields, table)
+    after = sorted(map(tuple, curated.read_typed(spark, table, curated.CURATED_SCHEMA).collect()), key=repr)
+    assert before == after
