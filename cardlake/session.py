@@ -14,8 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC wall-clock times, AQE for runtime
-# coalescing and skew-join splitting, and no web UI.
+# coalescing and skew-join splitting, streaming state kept in RocksDB (on
+# disk, so keyed state larger than memory survives), and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

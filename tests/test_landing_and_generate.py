@@ -88,7 +88,8 @@ def test_reloading_a_batch_replaces_only_it(spark):
 
     table = work_path(spark, "test_curated", fresh=True)
     curated.merge_batches(rows, fields, table)
-    before = sorted(map(tuple, curated.read_typed(spark, table, curated.CURATED_SCHEMA).collect()), key=repr)
-    curated.merge_batches(rows.where(F.col("job_id") == first), fields, table)
-    after = sorted(map(tuple, curated.read_typed(spark, table, curated.CURATED_SCHEMA).collect()), key=repr)
+    before = sorted(map(tuple, curated.read_typed(spark, table, curated.STORED_CURATED_SCHEMA).collect()), key=repr)
+    curated.merge_batches(rows, fields, table, job_ids=[first])
+    after = sorted(map(tuple, curated.read_typed(spark, table, curated.STORED_CURATED_SCHEMA).collect()), key=repr)
     assert before == after
+    assert len(after) == rows.distinct().select(*[c for c in rows.columns if c not in ("source_file", "landed_at")]).distinct().count()
