@@ -54,8 +54,8 @@ JOB_LOG_SCHEMA = T.StructType(
 )
 
 # Key buckets of the per-card stores; a micro-batch recomputes only the
-# buckets its rows fall in, so more buckets mean smaller recomputations.
-BUCKETS = 256
+# buckets its rows fall in.
+BUCKETS = 64
 
 
 # ---------------------------------------------------------------------------
