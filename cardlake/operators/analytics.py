@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, MERCHANT_CATEGORIES, PENDING, REVERSED, is_status
-from cardlake.functions.parse import CENTS, amount, cents, event_date, event_hour, event_month, event_ts, with_cents
+from cardlake.functions.parse import CENTS, amount, event_date, event_hour, event_month, event_ts, with_cents
 from cardlake.operators import reports
 
 

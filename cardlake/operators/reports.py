@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, LANDED_FIELDS, PENDING, REVERSED, is_status
-from cardlake.functions.parse import CENTS, amount, cents, event_date, with_cents
+from cardlake.functions.parse import CENTS, amount, event_date, with_cents
 
 BATCH = ("job_id",)
 

@@ -1,9 +1,5 @@
 """Approximate queries within their bounds; groups against a brute-force union-find."""
 
-from collections import Counter
-
-from pyspark.sql import functions as F
-
 from cardlake.operators import analytics, graph
 from cardlake.plans import analytics as plans
 from cardlake.plans import quality

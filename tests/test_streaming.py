@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardlake.functions.labels import LANDED_FIELDS
 from cardlake.operators import quality, reports
