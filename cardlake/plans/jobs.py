@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.operators import joblog
 from cardlake.session import work_path
@@ -10,9 +11,35 @@ from cardlake.sources.tables import card_txns, job_log
 
 
 def write_status_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
-    """Replace the status table at ``path`` with ``snapshot`` and read it back."""
-    snapshot.write.mode("overwrite").parquet(path)
-    return snapshot.sparkSession.read.parquet(path)
+    """Store ``snapshot`` as the newest version of the status table at ``path``; return it.
+
+    Each version is its own ``version=<n>`` partition and readers take the
+    newest (``current_status_table``), so a new snapshot replaces the earlier
+    one for every reader without deleting anything in place.
+    """
+    spark = snapshot.sparkSession
+    version = _next_version(spark, path)
+    snapshot.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("version").parquet(path)
+    return current_status_table(spark, path)
+
+
+def _next_version(spark: SparkSession, path: str) -> int:
+    try:
+        last = spark.read.parquet(path).agg(F.max("version")).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        last = None
+    return (last or 0) + 1
+
+
+def current_status_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the status table at ``path``."""
+    table = spark.read.parquet(path)
+    newest = table.agg(F.max("version")).first()[0]
+    return table.where(F.col("version") == newest).select(*joblog.STATUS_COLUMNS)
 
 
 def latest_job_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,19 +77,6 @@ def write_landing(
     )
 
 
-def write_batch_folder(
-    df: DataFrame, folder: str, fields: Sequence[str] = LANDED_FIELDS, max_rows_per_file: int = MAX_ROWS_PER_FILE
-) -> None:
-    """Write one batch's rows into its own folder, replacing the folder."""
-    (
-        df.select(*fields)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", max_rows_per_file)
-        .options(**CSV_OPTIONS)
-        .csv(folder)
-    )
-
-
 def read_landing(spark: SparkSession, root: str, fields: Sequence[str] = LANDED_FIELDS) -> DataFrame:
     """Read every batch folder under ``root``: ``job_id`` then the fields, all text."""
     df = spark.read.schema(landed_schema(fields)).options(**READ_OPTIONS).csv(root)

@@ -97,6 +97,13 @@ def _epoch_write(df: DataFrame, path: str, epoch: int, partition_by: tuple[str,
     )
 
 
+def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The newest epoch of a table that a job rewrites whole on every trigger."""
+    stored = spark.read.parquet(table)
+    newest = stored.agg(F.max("epoch")).first()[0]
+    return stored.where(F.col("epoch") == newest).drop("epoch")
+
+
 # ---------------------------------------------------------------------------
 # Stateless
 
@@ -112,7 +119,7 @@ def high_risk_alerts(stream: DataFrame, sink: str, checkpoint: str, once: bool =
 
 
 def card_company_totals(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Running totals per card company; the results table is replaced each trigger."""
+    """Running totals per card company; each trigger stores a new snapshot (``latest_snapshot``)."""
     c = cents()
     agg = stream.groupBy("card_company").agg(
         F.count(F.lit(1)).alias("total_txns"),
@@ -122,13 +129,14 @@ def card_company_totals(stream: DataFrame, table: str, checkpoint: str, once: bo
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.select(
+        out = batch.select(
             "card_company",
             "total_txns",
             money.cents_to_double("_approved_cents").alias("approved_amount"),
             money.cents_to_double("_declined_cents").alias("declined_amount"),
             money.rate("_approved", "total_txns").alias("approval_rate_pct"),
-        ).write.mode("overwrite").parquet(table)
+        )
+        _epoch_write(out, table, epoch)
 
     return _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
 
@@ -136,6 +144,9 @@ def card_company_totals(stream: DataFrame, table: str, checkpoint: str, once: bo
 def hourly_volume(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Counts and approved amount per event-time hour, updated when late rows land.
 
+    Each trigger stores a new snapshot of the whole (small) table; read it
+    with ``latest_snapshot``.
+
     No watermark: a row landing weeks late still counts in its hour. The
     state is one entry per hour of event time.
     """
@@ -152,13 +163,14 @@ def hourly_volume(stream: DataFrame, table: str, checkpoint: str, once: bool = T
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.select(
+        out = batch.select(
             "window_start",
             (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
             "txn_rows",
             "approved_rows",
             money.cents_to_double("_cents").alias("approved_amount"),
-        ).write.mode("overwrite").parquet(table)
+        )
+        _epoch_write(out, table, epoch)
 
     return _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
 
@@ -194,7 +206,7 @@ def current_fraud_alerts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def job_status(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """The status table folded from the change feed, replaced each trigger.
+    """The status table folded from the change feed, a new snapshot each trigger.
 
     First and last values are taken by ``(changed_at, change_seq)``, so
     out-of-order and re-delivered changes leave the table correct.
@@ -212,7 +224,7 @@ def job_status(stream: DataFrame, table: str, checkpoint: str, once: bool = True
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.select(*joblog.STATUS_COLUMNS).write.mode("overwrite").parquet(table)
+        _epoch_write(batch.select(*joblog.STATUS_COLUMNS), table, epoch)
 
     return _run(folded.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
 
@@ -238,7 +250,7 @@ def landing_monitor(stream: DataFrame, table: str, checkpoint: str, once: bool =
         files = batch.sparkSession.read.schema(
             "job_id string, source_file string, rows bigint, landed_at timestamp, epoch bigint"
         ).parquet(files_log)
-        files.groupBy("job_id").agg(
+        current = files.groupBy("job_id").agg(
             F.countDistinct("source_file").alias("files"),
             F.sum("rows").alias("rows"),
             F.min("landed_at").alias("first_landed_at"),
@@ -246,7 +258,8 @@ def landing_monitor(stream: DataFrame, table: str, checkpoint: str, once: bool =
             F.countDistinct(F.when(F.col("source_file").endswith("-resend.csv"), F.col("source_file"))).alias(
                 "resend_files"
             ),
-        ).write.mode("overwrite").parquet(f"{table}/current")
+        )
+        _epoch_write(current, f"{table}/current", epoch)
 
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
