@@ -111,7 +111,7 @@ def job_lifecycle(log: DataFrame) -> DataFrame:
 def stalled_jobs(log: DataFrame, idle_hours: int = 6, states: tuple[str, ...] = ("RUNNING", "CREATED")) -> DataFrame:
     """Jobs left in RUNNING or CREATED with no change for ``idle_hours`` or more.
 
-    The reference time is the newest change in the whole log: a one-row
+    Idle time is measured to the newest change in the whole log: a one-row
     aggregate, broadcast to the per-job rows.
     """
     changes = distinct_changes(log)
