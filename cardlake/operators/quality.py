@@ -34,16 +34,22 @@ def resend_files(df: DataFrame) -> DataFrame:
 
     A row was seen before when a copy of its line landed strictly earlier;
     such a copy is necessarily in another file, since a file has one landing
-    time. Repeats inside one file therefore never count. Lines hold a fresh
-    account number, so a line's copies are few and the window partition by
-    line stays small.
+    time. Repeats inside one file therefore never count.
+
+    Rows are first reduced to one row per (line, file) with its repeat
+    count (partial aggregation, so a line repeated many times costs one row
+    per task); the window over each line then sees one row per file that
+    holds it.
     """
+    per_file = df.groupBy(*LINE, "source_file").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("landed_at")
+    )
     first = F.min("landed_at").over(Window.partitionBy(*LINE))
-    marked = df.select("job_id", "source_file", "landed_at", (F.col("landed_at") > first).alias("_seen"))
+    marked = per_file.select("job_id", "source_file", "landed_at", "_n", (F.col("landed_at") > first).alias("_seen"))
     agg = marked.groupBy("job_id", "source_file").agg(
         F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if("_seen").alias("rows_seen_before"),
+        F.sum("_n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("_seen"), F.col("_n"))), F.lit(0)).alias("rows_seen_before"),
     )
     return agg.withColumn("is_resend", F.col("rows_seen_before") == F.col("row_count"))
 
