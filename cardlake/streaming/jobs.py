@@ -70,6 +70,32 @@ def landed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | N
     return reader.parquet(root).select("job_id", "source_file", "landed_at", *LANDED_FIELDS)
 
 
+def landed_csv_stream(
+    spark: SparkSession, root: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Landed CSV batch folders (``root/job_id=<id>/*.csv``) as a stream.
+
+    ``source_file`` is the file's path (relative to ``base`` when given) and
+    ``landed_at`` its modification time, both from Spark's file metadata;
+    every field is read as text.
+    """
+    from cardlake.sources import landing
+
+    reader = spark.readStream.schema(landing.landed_schema()).options(**landing.READ_OPTIONS).option("maxFileAge", "3650d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = F.col("_metadata.file_path")
+    if base:
+        prefix = base.rstrip("/") + "/"
+        path = F.when(path.contains(prefix), F.substring_index(path, prefix, -1)).otherwise(path)
+    return reader.csv(root).select(
+        "job_id",
+        path.alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        *LANDED_FIELDS,
+    )
+
+
 def landed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Everything landed under ``root`` so far, as a batch read (pruned by ``job_id``)."""
     return spark.read.schema(LANDED_SCHEMA).parquet(root).select("job_id", "source_file", "landed_at", *LANDED_FIELDS)

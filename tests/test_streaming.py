@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.functions.labels import LANDED_FIELDS
 from cardlake.operators import quality, reports
@@ -97,3 +98,24 @@ def test_fraud_alerts_grow_with_late_rows(spark, landed):
         for r in reports.fraud_alerts(_all_rows(spark, root), by=()).collect()
     }
     assert got == want
+
+
+def test_csv_landing_stream(spark):
+    from support import data_dir
+
+    from cardlake.sources import landing
+    from cardlake.sources.tables import card_txns
+
+    rows = card_txns(spark, data_dir("sf0.001"))
+    root = work_path(spark, "test_csv_stream", fresh=True)
+    landing.write_landing(rows.select("job_id", *LANDED_FIELDS), f"{root}/raw/credit_card")
+    stream = jobs.landed_csv_stream(spark, f"{root}/raw/credit_card", base=root)
+    jobs.high_risk_alerts(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = spark.read.parquet(f"{root}/out")
+    want = reports.high_risk_txns(rows)
+    assert got.count() == want.count()
+    assert got.where(~F.col("source_file").startswith("raw/credit_card/job_id=")).count() == 0
+    key = ["job_id", "acct_num", "txn_datetime", "txn_amount"]
+    assert sorted(map(tuple, got.select(*key).collect()), key=repr) == sorted(
+        map(tuple, want.select(*key).collect()), key=repr
+    )
