@@ -42,8 +42,9 @@ def build_session(app_name: str = "cardlake", master: str | None = None, **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: the jobs must not fall back to a
-    machine-local folder on a cluster.
+    Falls back to Spark's own checkpoint folder, then to a folder under the
+    session's warehouse directory (``spark.sql.warehouse.dir``, shared
+    storage on a cluster). Never a machine-local temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -52,10 +53,20 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = os.path.join(warehouse, "_cardlake_work")
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point Spark's reliable checkpoints at the shared folder if none is set."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
+
+
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path under the shared folder; ``fresh`` adds a unique run folder."""
     base = os.path.join(shared_dir(spark), "cardlake", *parts)
