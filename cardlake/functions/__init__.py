@@ -1,0 +1 @@
+"""Column expressions: typing of landed text, exact money arithmetic, labels."""

@@ -1,0 +1 @@
+"""Lazy DataFrame -> DataFrame operators."""

@@ -232,7 +232,7 @@ def payment_method_efficiency(df: DataFrame, by: Sequence[str] = BATCH, ordered:
     """
     df = with_cents(df)
     approved = is_status(APPROVED)
-    unit_amount = F.round(amount("txn_amount"), 0).cast("bigint")
+    unit_amount = money.half_up_div(F.col(CENTS), F.lit(100))
     agg = df.groupBy(*_keys(by, "pay_meth")).agg(
         money.count_where(approved).alias("successful_txns"),
         F.sum(F.when(approved, unit_amount)).alias("processed_volume"),

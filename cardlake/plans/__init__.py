@@ -1,0 +1 @@
+"""Jobs over stored tables and landed folders: (spark, path) -> DataFrame."""

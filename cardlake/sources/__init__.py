@@ -1,0 +1 @@
+"""Stored tables, landed CSV folders and field specs."""
