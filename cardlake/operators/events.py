@@ -84,23 +84,26 @@ def decline_bursts(df: DataFrame, min_declines: int = 4, span_us: int = DAY_US)
     )
 
 
-def card_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
+HOUR_US = 3_600_000_000
+
+
+def card_sessions(df: DataFrame, gap_minutes: int = 30, bucket_us: int = HOUR_US) -> DataFrame:
     """Each card's activity sessions, split where more than ``gap_minutes`` pass without a row.
 
     A session starts at a card's first row and wherever the gap to the
     previous row exceeds the limit (exactly the limit continues it).
 
-    Row-level windows are keyed by card *and day*, so a card with a very
-    large share of all rows is spread over its days. Only the per-day
-    boundaries (first and last time, last session start: one row per card
-    and day) are ordered per card, to link a day to the card's previous
-    active day:
-
-    1. a day's first row starts a session if the previous active day's last
-       row is more than the gap before it; any other row if the previous row
-       of its day is;
-    2. a row's session start is the latest start so far in its day, or else
-       the latest start of the card's earlier days;
+    Row-level windows are keyed by card *and time bucket* (an hour by
+    default), so a card with a very large share of all rows is spread over
+    its hours. Only the per-bucket boundaries (last time, last session
+    start: one row per card and active bucket) are ordered per card, to
+    link a bucket to the card's previous active bucket:
+
+    1. a bucket's first row starts a session if the previous active
+       bucket's last row is more than the gap before it; any other row if
+       the previous row of its bucket is;
+    2. a row's session start is the latest start so far in its bucket, or
+       else the latest start of the card's earlier buckets;
     3. sessions are aggregated by (card, session start).
     """
     gap_us = gap_minutes * 60_000_000
@@ -110,7 +113,7 @@ def card_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.unix_micros(ts).alias("us"),
         is_status(DECLINED).alias("_declined"),
         cents().alias("_cents"),
-    ).withColumn("day", F.floor(F.col("us") / DAY_US))
+    ).withColumn("day", F.floor(F.col("us") / bucket_us))
 
     per_card_days = Window.partitionBy("card_number").orderBy("day")
     days = (
@@ -124,7 +127,8 @@ def card_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
     flagged = rows.join(days, ["card_number", "day"]).withColumn(
         "_start", F.when(F.coalesce(gap_to_prev > gap_us, F.lit(True)), F.col("us"))
     )
-    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A value range, not a row count, so rows sharing a time all see a start made at that time.
+    so_far = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = flagged.withColumn("_start_in_day", F.max("_start").over(so_far))
 
     carried = (
@@ -227,15 +231,17 @@ FROM c GROUP BY card_number HAVING max(n) > 3"""
 
 CARD_SESSIONS_SQL = f"""WITH {S.TYPED_CTE},
 r AS (SELECT card_number, ts, txn_status, cents FROM typed WHERE card_number IS NOT NULL AND ts IS NOT NULL),
+t AS (SELECT DISTINCT card_number, ts FROM r),
 g AS (
-  SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY card_number ORDER BY ts) IS NULL
-      OR ts - lag(ts) OVER (PARTITION BY card_number ORDER BY ts) > INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS new
-  FROM r
+  SELECT card_number, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTES
+    THEN 1 ELSE 0 END AS new
+  FROM t WINDOW w AS (PARTITION BY card_number ORDER BY ts)
 ),
-s AS (SELECT *, sum(new) OVER (PARTITION BY card_number ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
-SELECT card_number, min(ts) AS session_start, max(ts) AS session_end, count(*) AS txn_rows,
-  count(*) FILTER (WHERE txn_status = 'Declined') AS declined_rows, {S.sum2()} AS amount
-FROM s GROUP BY card_number, sid"""
+s AS (SELECT card_number, ts, sum(new) OVER (PARTITION BY card_number ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT r.card_number, min(r.ts) AS session_start, max(r.ts) AS session_end, count(*) AS txn_rows,
+  count(*) FILTER (WHERE r.txn_status = 'Declined') AS declined_rows, {S.sum2("r.cents")} AS amount
+FROM r JOIN s ON r.card_number = s.card_number AND r.ts = s.ts
+GROUP BY r.card_number, s.sid"""
 
 CARD_DECLINE_BURST_DETAILS_SQL = f"""WITH {S.TYPED_CTE},
 d AS (SELECT * FROM typed WHERE txn_status = 'Declined' AND card_number IS NOT NULL AND ts IS NOT NULL),
