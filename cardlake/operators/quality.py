@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import DECLINED, LABEL_LISTS, LANDED_FIELDS, is_status, normal_form
-from cardlake.functions.parse import amount, event_date, event_ts
+from cardlake.functions.parse import amount, cents, event_date, event_ts
 from cardlake.operators import reports
 
 LINE = ["job_id", *LANDED_FIELDS]
@@ -125,24 +125,30 @@ def shared_cards(df: DataFrame) -> DataFrame:
 def amount_outliers(df: DataFrame, sigmas: float = 4.0, min_rows: int = 20) -> DataFrame:
     """Rows whose amount exceeds the cardholder's mean by more than ``sigmas`` deviations.
 
+    The mean and population standard deviation come from exact integer
+    sums of hundredths (count, sum, sum of squares, as DECIMAL(38,0)):
+    ``std = sqrt(n * S2 - S1^2) / n``, so only the final square root and
+    divisions are floating point and nothing is lost to cancellation.
+
     Per-person statistics are an aggregate joined back to the rows, not a
     window: a cardholder with a tenth of all rows is then a skewed join key,
     which adaptive execution splits, instead of one task holding all of it.
     """
     typed = df.where(F.col("person_name").isNotNull()).select(
-        "job_id", "source_file", "person_name", "txn_datetime", "merch_name", amount().alias("amt")
+        "job_id", "source_file", "person_name", "txn_datetime", "merch_name", amount().alias("amt"), cents().alias("_c")
     )
-    amt_d = F.col("amt").cast("double")
-    stats = (
-        typed.groupBy("person_name")
-        .agg(
-            F.count("amt").alias("_n"),
-            F.avg(amt_d).alias("person_mean"),
-            F.stddev_pop(amt_d).alias("person_std"),
-        )
-        .where((F.col("_n") >= min_rows) & (F.col("person_std") > 0))
-        .drop("_n")
+    c = F.col("_c").cast("decimal(38,0)")
+    sums = typed.groupBy("person_name").agg(
+        F.count("_c").alias("_n"), F.sum(c).alias("_s1"), F.sum(c * c).alias("_s2")
     )
+    n = F.col("_n").cast("decimal(38,0)")
+    spread = n * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    stats = sums.where(F.col("_n") >= min_rows).select(
+        "person_name",
+        (F.col("_s1").cast("double") / F.col("_n") / 100).alias("person_mean"),
+        (F.sqrt(spread.cast("double")) / F.col("_n") / 100).alias("person_std"),
+    ).where(F.col("person_std") > 0)
+    amt_d = F.col("amt").cast("double")
     joined = typed.join(stats, "person_name")
     return joined.where(amt_d > F.col("person_mean") + F.lit(sigmas) * F.col("person_std")).select(
         "job_id",
@@ -264,13 +270,18 @@ GROUP BY card_number HAVING count(DISTINCT {_NORM.format('person_name')}) >= 2""
 
 AMOUNT_OUTLIERS_SQL = f"""WITH {S.TYPED_CTE},
 p AS (
-  SELECT person_name, avg(CAST(amt AS DOUBLE)) AS m, stddev_pop(CAST(amt AS DOUBLE)) AS s
-  FROM typed WHERE person_name IS NOT NULL GROUP BY ALL HAVING count(amt) >= 20
+  SELECT person_name, count(cents) AS n, sum(CAST(cents AS HUGEINT)) AS s1,
+    sum(CAST(cents AS HUGEINT) * CAST(cents AS HUGEINT)) AS s2
+  FROM typed WHERE person_name IS NOT NULL GROUP BY ALL HAVING count(cents) >= 20
+),
+q AS (
+  SELECT person_name, CAST(CAST(s1 AS VARCHAR) AS DOUBLE) / n / 100 AS m, sqrt(CAST(CAST(n * s2 - s1 * s1 AS VARCHAR) AS DOUBLE)) / n / 100 AS s
+  FROM p
 )
 SELECT t.job_id, t.source_file, t.person_name, t.txn_datetime, t.merch_name, t.amt,
-  p.m AS person_mean, p.s AS person_std, (CAST(t.amt AS DOUBLE) - p.m) / p.s AS z_score
-FROM typed t JOIN p USING (person_name)
-WHERE p.s > 0 AND CAST(t.amt AS DOUBLE) > p.m + 4 * p.s"""
+  q.m AS person_mean, q.s AS person_std, (CAST(t.amt AS DOUBLE) - q.m) / q.s AS z_score
+FROM typed t JOIN q USING (person_name)
+WHERE q.s > 0 AND CAST(t.amt AS DOUBLE) > q.m + 4 * q.s"""
 
 LATE_DATA_REPORT_SQL = f"""WITH {S.TYPED_CTE},
 b AS (
