@@ -17,7 +17,7 @@ the ordering struct, so the log can be of any size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.labels import is_status
@@ -111,17 +111,17 @@ def job_lifecycle(log: DataFrame) -> DataFrame:
 def stalled_jobs(log: DataFrame, idle_hours: int = 6, states: tuple[str, ...] = ("RUNNING", "CREATED")) -> DataFrame:
     """Jobs left in RUNNING or CREATED with no change for ``idle_hours`` or more.
 
-    Idle time is measured to the newest change in the whole log: a one-row
-    aggregate, broadcast to the per-job rows.
+    Idle time is measured to the newest change in the whole log, which is
+    the newest of the per-job last changes: a window over the one-row-per-job
+    table, with no join.
     """
-    changes = distinct_changes(log)
-    last = changes.groupBy("job_id").agg(
+    last = distinct_changes(log).groupBy("job_id").agg(
         _last("status").alias("status"), F.max("changed_at").alias("updated_at")
     )
-    as_of = changes.agg(F.max("changed_at").alias("_as_of"))
+    as_of = F.max("updated_at").over(Window.partitionBy())
     idle_us = F.unix_micros(F.col("_as_of")) - F.unix_micros(F.col("updated_at"))
     return (
-        last.crossJoin(F.broadcast(as_of))
+        last.withColumn("_as_of", as_of)
         .where(F.col("status").isin(list(states)) & (idle_us >= idle_hours * 3_600_000_000))
         .select("job_id", "status", "updated_at", (idle_us / 3.6e9).alias("idle_hours"))
     )
