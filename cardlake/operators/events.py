@@ -53,27 +53,66 @@ def landing_progress(df: DataFrame) -> DataFrame:
     )
 
 
-def decline_bursts(df: DataFrame, min_declines: int = 4, span_us: int = DAY_US) -> DataFrame:
+def decline_bursts(
+    df: DataFrame, min_declines: int = 4, span_us: int = DAY_US, bucket_us: int = 3_600_000_000
+) -> DataFrame:
     """Cards with ``min_declines`` or more declines within a 24-hour span of event time.
 
-    For each declined row, its count is the card's declined rows in
-    ``[ts, ts + 24h)``. The window is keyed by card and day: every row is
-    also copied once into the previous day's partition as a look-ahead
-    member, so each partition holds at most two days of one card and a card
-    with very many declines is spread over its days instead of one task.
+    For each declined row at time t, its count is the card's declined rows
+    in ``[t, t + 24h)``; a card's score is its largest count, reached first
+    at ``burst_start``. Rows are first reduced to distinct (card, time)
+    with their multiplicity. With hour buckets, a count is three terms:
+
+    1. rows of t's own hour at or after t (a window per card and hour);
+    2. the 23 following hours in full (a window over the small table of
+       per-card hourly totals);
+    3. rows of the 24th hour before t + 24h: each row sends one probe into
+       that hour, and a window per card and hour counts the rows before it;
+       the probe's count is joined back by (card, time).
+
+    No window partition is larger than one card's hour, so a card with a
+    very large share of all declines is spread over its hours.
     """
+    if span_us % bucket_us:
+        raise ValueError("span_us must be a whole number of buckets")
+    span_b = span_us // bucket_us
     ts = event_ts()
-    rows = df.where(is_status(DECLINED) & F.col("card_number").isNotNull() & ts.isNotNull()).select(
-        "card_number", F.unix_micros(ts).alias("us")
+    d = (
+        df.where(is_status(DECLINED) & F.col("card_number").isNotNull() & ts.isNotNull())
+        .groupBy("card_number", F.unix_micros(ts).alias("us"))
+        .agg(F.count(F.lit(1)).alias("m"))
+        .withColumn("b", F.floor(F.col("us") / bucket_us))
+    )
+    at_or_after = (
+        Window.partitionBy("card_number", "b")
+        .orderBy(F.col("us").desc())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    own = d.select("card_number", "b", "us", F.sum("m").over(at_or_after).alias("t1"))
+
+    hourly = d.groupBy("card_number", "b").agg(F.sum("m").alias("hm"))
+    following = Window.partitionBy("card_number").orderBy("b").rangeBetween(1, span_b - 1)
+    middle = hourly.select("card_number", "b", F.coalesce(F.sum("hm").over(following), F.lit(0)).alias("t2"))
+
+    reals = d.select("card_number", "b", "us", "m", F.lit(False).alias("probe"))
+    probes = d.select(
+        "card_number",
+        (F.col("b") + span_b).alias("b"),
+        (F.col("us") + span_us).alias("us"),
+        F.lit(0).cast("bigint").alias("m"),
+        F.lit(True).alias("probe"),
+    )
+    before = Window.partitionBy("card_number", "b").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    last = (
+        reals.unionByName(probes)
+        .withColumn("t3", F.coalesce(F.sum("m").over(before), F.lit(0)))
+        .where("probe")
+        .select("card_number", (F.col("us") - span_us).alias("us"), "t3")
     )
-    day = F.floor(F.col("us") / DAY_US)
-    anchors = rows.select("card_number", "us", day.alias("day"), F.lit(True).alias("anchor"))
-    ahead = rows.select("card_number", "us", (day - 1).alias("day"), F.lit(False).alias("anchor"))
-    w = Window.partitionBy("card_number", "day").orderBy("us").rangeBetween(0, span_us - 1)
     counted = (
-        anchors.unionByName(ahead)
-        .withColumn("n", F.count(F.lit(1)).over(w))
-        .where("anchor")
+        own.join(middle, ["card_number", "b"])
+        .join(last, ["card_number", "us"], "left")
+        .select("card_number", "us", (F.col("t1") + F.col("t2") + F.coalesce("t3", F.lit(0))).alias("n"))
     )
     per_card = counted.groupBy("card_number").agg(
         F.max("n").alias("max_declines_24h"),
