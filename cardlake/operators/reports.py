@@ -335,6 +335,99 @@ def all_reports(df: DataFrame, by: Sequence[str] = BATCH, ordered: bool = True)
     }
 
 
+# Group keys of each report after ``job_id``; the high-risk list has none.
+REPORT_KEYS = {
+    "high_risk_txns": None,
+    "merchant_performance": ["merch_name", "merch_cat"],
+    "customer_segments": ["person_name", "card_company"],
+    "fraud_alerts": ["card_number", "txn_date"],
+    "category_revenue": ["merch_cat", "city"],
+    "reversal_impact": ["person_name", "card_company"],
+    "bill_cycle_anomalies": ["person_name", "bill_cyc"],
+    "payment_method_efficiency": ["pay_meth"],
+    "geographic_risk": ["city"],
+    "card_company_performance": ["card_company"],
+}
+
+
+def _report_changes(before: DataFrame, after: DataFrame, keys: list[str] | None) -> DataFrame:
+    """Per batch: rows before and after, and rows added, removed and changed."""
+    if keys is None:
+        # No key: compare as multisets of whole rows.
+        cols = list(before.columns)
+        b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
+        a = after.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
+        b = b.select(*[F.col(c).alias(f"b_{c}") for c in cols], "_nb")
+        a = a.select(*[F.col(c).alias(f"a_{c}") for c in cols], "_na")
+        cond = [F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}")) for c in cols]
+        j = b.join(a, _all(cond), "full_outer").select(
+            F.coalesce("b_job_id", "a_job_id").alias("job_id"),
+            F.coalesce("_nb", F.lit(0)).alias("_nb"),
+            F.coalesce("_na", F.lit(0)).alias("_na"),
+        )
+        return j.groupBy("job_id").agg(
+            F.sum("_nb").alias("rows_before"),
+            F.sum("_na").alias("rows_after"),
+            F.sum(F.greatest(F.col("_na") - F.col("_nb"), F.lit(0))).alias("rows_added"),
+            F.sum(F.greatest(F.col("_nb") - F.col("_na"), F.lit(0))).alias("rows_removed"),
+            F.lit(0).cast("bigint").alias("rows_changed"),
+        )
+    measures = [c for c in before.columns if c not in ("job_id", *keys)]
+    b = before.select(*[F.col(c).alias(f"b_{c}") for c in before.columns], F.lit(True).alias("_in_b"))
+    a = after.select(*[F.col(c).alias(f"a_{c}") for c in after.columns], F.lit(True).alias("_in_a"))
+    cond = [F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}")) for c in ["job_id", *keys]]
+    j = b.join(a, _all(cond), "full_outer")
+    differs = _any([~F.col(f"b_{m}").eqNullSafe(F.col(f"a_{m}")) for m in measures])
+    both = F.col("_in_b").isNotNull() & F.col("_in_a").isNotNull()
+    return j.groupBy(F.coalesce("b_job_id", "a_job_id").alias("job_id")).agg(
+        F.count("_in_b").alias("rows_before"),
+        F.count("_in_a").alias("rows_after"),
+        F.count_if(F.col("_in_b").isNull()).alias("rows_added"),
+        F.count_if(F.col("_in_a").isNull()).alias("rows_removed"),
+        F.count_if(both & differs).alias("rows_changed"),
+    )
+
+
+def _all(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
+def _any(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
+def late_file_impact(df: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """How late files changed each batch's ten reports.
+
+    A file is late when it landed more than ``late_after_hours`` after the
+    batch's first file. Per (job_id, report): the report's rows over the
+    on-time files only and over all files, and how many report rows the late
+    files added, removed or changed (same keys, other values). The report
+    without keys (high-risk transactions) is compared as a multiset of rows.
+    """
+    first = df.groupBy("job_id").agg(F.min("landed_at").alias("_first"))
+    tagged = df.join(first, "job_id")
+    on_time = tagged.where(F.col("landed_at") <= F.col("_first") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
+    out = None
+    for name, fn in REPORTS.items():
+        kwargs = {"ordered": False} if name in SORTED_REPORTS else {}
+        before, after = fn(on_time, **kwargs), fn(tagged, **kwargs)
+        changes = _report_changes(before, after, REPORT_KEYS[name]).withColumn("report", F.lit(BUNDLE_NAMES[name]))
+        out = changes if out is None else out.unionByName(changes)
+    batches = first.select("job_id")
+    grid = batches.select("job_id", F.explode(F.array(*[F.lit(n) for n in BUNDLE_NAMES.values()])).alias("report"))
+    counts = ["rows_before", "rows_after", "rows_added", "rows_removed", "rows_changed"]
+    return grid.join(out, ["job_id", "report"], "left").select(
+        "job_id", "report", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same reports stated in SQL (DuckDB dialect), per batch.
 
@@ -441,3 +534,64 @@ REPORT_EXPORT_SQL = f"""SELECT report, job_id, row_count FROM ({REPORT_BUNDLE_SQ
 
 # The manifest of the batch with the smallest id.
 TRANSFORM_BATCH_SQL = f"""SELECT * FROM ({REPORT_BUNDLE_SQL}) WHERE job_id = (SELECT min(job_id) FROM card_txns)"""
+
+
+# Report columns after job_id and the keys, for comparing two results in SQL.
+_REPORT_COLUMNS = {
+    "merchant_performance": ["total_txns", "total_revenue", "avg_txn", "approval_rate_pct"],
+    "customer_segments": ["total_spend", "txn_count", "avg_ticket_size", "customer_segment"],
+    "fraud_alerts": ["decline_count"],
+    "category_revenue": ["category_revenue", "txn_volume"],
+    "reversal_impact": ["total_reversed_amount", "reversal_count", "reversal_risk_score"],
+    "bill_cycle_anomalies": ["txns_per_cycle", "spend_per_cycle", "avg_per_txn"],
+    "payment_method_efficiency": ["successful_txns", "processed_volume", "avg_txn_size", "total_txns", "success_rate"],
+    "geographic_risk": ["decline_count", "avg_declined_amount", "risk_score"],
+    "card_company_performance": ["total_txns", "approved_amount", "declined_amount", "approval_rate_pct"],
+}
+
+
+def _changes_sql(name: str, sql: str) -> str:
+    before, after = sql.replace("FROM card_txns", "FROM on_time"), sql
+    keys = REPORT_KEYS[name]
+    label = BUNDLE_NAMES[name]
+    if keys is None:
+        cols = ", ".join(["job_id", *LANDED_FIELDS])
+        return f"""SELECT coalesce(b.job_id, a.job_id) AS job_id, '{label}' AS report,
+  sum(coalesce(b.n, 0)) AS rows_before, sum(coalesce(a.n, 0)) AS rows_after,
+  sum(greatest(coalesce(a.n, 0) - coalesce(b.n, 0), 0)) AS rows_added,
+  sum(greatest(coalesce(b.n, 0) - coalesce(a.n, 0), 0)) AS rows_removed, 0 AS rows_changed
+FROM (SELECT {cols}, count(*) AS n FROM ({before}) GROUP BY ALL) b
+FULL OUTER JOIN (SELECT {cols}, count(*) AS n FROM ({after}) GROUP BY ALL) a
+  ON {" AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in ["job_id", *LANDED_FIELDS])}
+GROUP BY 1"""
+    on = " AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in ["job_id", *keys])
+    differs = " OR ".join(f"b.{m} IS DISTINCT FROM a.{m}" for m in _REPORT_COLUMNS[name])
+    return f"""SELECT coalesce(b.job_id, a.job_id) AS job_id, '{label}' AS report,
+  count(b.job_id) AS rows_before, count(a.job_id) AS rows_after,
+  count(*) FILTER (WHERE b.job_id IS NULL) AS rows_added, count(*) FILTER (WHERE a.job_id IS NULL) AS rows_removed,
+  count(*) FILTER (WHERE b.job_id IS NOT NULL AND a.job_id IS NOT NULL AND ({differs})) AS rows_changed
+FROM ({before}) b FULL OUTER JOIN ({after}) a ON {on}
+GROUP BY 1"""
+
+
+# How late files (landed more than 24 hours after a batch's first file) changed each report.
+LATE_FILE_IMPACT_SQL = f"""WITH on_time AS (
+  SELECT c.* FROM card_txns c JOIN (SELECT job_id, min(landed_at) AS f FROM card_txns GROUP BY job_id) USING (job_id)
+  WHERE c.landed_at <= f + INTERVAL 24 HOURS
+),
+names(report) AS (VALUES {", ".join(f"('{n}')" for n in BUNDLE_NAMES.values())}),
+jobs AS (SELECT DISTINCT job_id FROM card_txns),
+c AS ({" UNION ALL ".join(_changes_sql(n, q) for n, q in [
+    ("high_risk_txns", HIGH_RISK_TXNS_SQL),
+    ("merchant_performance", MERCHANT_PERFORMANCE_SQL),
+    ("customer_segments", CUSTOMER_SEGMENTS_SQL),
+    ("fraud_alerts", FRAUD_ALERTS_SQL),
+    ("category_revenue", CATEGORY_REVENUE_SQL),
+    ("reversal_impact", REVERSAL_IMPACT_SQL),
+    ("bill_cycle_anomalies", BILL_CYCLE_ANOMALIES_SQL),
+    ("payment_method_efficiency", PAYMENT_METHOD_EFFICIENCY_SQL),
+    ("geographic_risk", GEOGRAPHIC_RISK_SQL),
+    ("card_company_performance", CARD_COMPANY_PERFORMANCE_SQL),
+])})
+SELECT jobs.job_id, names.report, {", ".join(f"CAST(coalesce(c.{k}, 0) AS BIGINT) AS {k}" for k in ["rows_before", "rows_after", "rows_added", "rows_removed", "rows_changed"])}
+FROM jobs CROSS JOIN names LEFT JOIN c ON c.job_id = jobs.job_id AND c.report = names.report"""

@@ -50,3 +50,7 @@ def geographic_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_company_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.card_company_performance(card_txns(spark, tables_dir))
+
+
+def late_file_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_file_impact(card_txns(spark, tables_dir))
