@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # A plain signed decimal number: digits with an optional fraction, no
 # exponent, separators or currency symbols.
@@ -52,9 +53,22 @@ def cents(c: str | Column = "txn_amount") -> Column:
 CENTS = "_cents"
 
 
+def amount_of(df: DataFrame, c: str = "txn_amount") -> Column:
+    """The amount of ``df`` as DECIMAL(12,2): used as is when the column is
+    already a decimal (typed or curated tables), parsed from text otherwise."""
+    if isinstance(df.schema[c].dataType, DecimalType):
+        return F.col(c).cast(AMOUNT_TYPE)
+    return amount(c)
+
+
+def cents_of(df: DataFrame, c: str = "txn_amount") -> Column:
+    """The amount of ``df`` in hundredths (BIGINT), typed or landed."""
+    return (amount_of(df, c) * 100).cast("bigint")
+
+
 def with_cents(df: DataFrame, c: str = "txn_amount") -> DataFrame:
     """``df`` with the amount in hundredths as column ``_cents``, parsed once per row."""
-    return df.withColumn(CENTS, cents(c))
+    return df.withColumn(CENTS, cents_of(df, c))
 
 
 # Character positions of the date-time parts in ``yyyy-MM-dd HH:mm:ss``.

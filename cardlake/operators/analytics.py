@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, MERCHANT_CATEGORIES, PENDING, REVERSED, is_status
-from cardlake.functions.parse import CENTS, amount, event_date, event_hour, event_month, event_ts, with_cents
+from cardlake.functions.parse import CENTS, amount_of, event_date, event_hour, event_month, event_ts, with_cents
 from cardlake.operators import reports
 
 
@@ -227,7 +227,7 @@ def top_merchants_per_batch(df: DataFrame, k: int = 10) -> DataFrame:
     agg = (
         df.where(F.col("merch_name").isNotNull())
         .groupBy("job_id", "merch_name")
-        .agg(F.sum(amount()).alias("revenue"), F.count(F.lit(1)).alias("txn_rows"))
+        .agg(F.sum(amount_of(df)).alias("revenue"), F.count(F.lit(1)).alias("txn_rows"))
         .where(F.col("revenue").isNotNull())
     )
     w = Window.partitionBy("job_id").orderBy(F.col("revenue").desc(), F.col("merch_name").asc())
@@ -240,7 +240,7 @@ def top_merchants_per_batch(df: DataFrame, k: int = 10) -> DataFrame:
 
 def top_spenders_per_city(df: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` cardholders with the most approved spend in each city."""
-    amt = amount()
+    amt = amount_of(df)
     agg = (
         df.where(is_status(APPROVED) & F.col("person_name").isNotNull() & amt.isNotNull())
         .groupBy("city", "person_name")
@@ -261,7 +261,7 @@ def merchant_rank_in_category(df: DataFrame, categories: Sequence[str] = MERCHAN
             is_status(APPROVED) & F.col("merch_cat").isin(list(categories)) & F.col("merch_name").isNotNull()
         )
         .groupBy("merch_cat", "merch_name")
-        .agg(F.sum(amount()).alias("approved_amount"))
+        .agg(F.sum(amount_of(df)).alias("approved_amount"))
         .where(F.col("approved_amount").isNotNull())
     )
     by_amount = Window.partitionBy("merch_cat").orderBy(F.col("approved_amount").desc())
@@ -298,7 +298,7 @@ def amount_quantiles_by_category(
     ``percentile_approx`` returns amounts that occur in the group, within
     ``1 / accuracy`` of the requested rank.
     """
-    amt = amount()
+    amt = amount_of(df)
     q = F.percentile_approx(amt, [0.5, 0.9, 0.99], accuracy)
     agg = (
         df.where(amt.isNotNull() & F.col("merch_cat").isin(list(categories)))

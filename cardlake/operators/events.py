@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, is_status
-from cardlake.functions.parse import amount, cents, event_date, event_ts
+from cardlake.functions.parse import amount_of, cents_of, event_date, event_ts
 
 DAY_US = 86_400_000_000
 
@@ -28,7 +28,7 @@ def hourly_volume(df: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("txn_rows"),
             F.count_if(approved).alias("approved_rows"),
-            money.sum2(F.when(approved, cents())).alias("approved_amount"),
+            money.sum2(F.when(approved, cents_of(df))).alias("approved_amount"),
         )
     )
     return agg.select(
@@ -151,7 +151,7 @@ def card_sessions(df: DataFrame, gap_minutes: int = 30, bucket_us: int = HOUR_US
         "card_number",
         F.unix_micros(ts).alias("us"),
         is_status(DECLINED).alias("_declined"),
-        cents().alias("_cents"),
+        cents_of(df).alias("_cents"),
     ).withColumn("day", F.floor(F.col("us") / bucket_us))
 
     per_card_days = Window.partitionBy("card_number").orderBy("day")
@@ -220,7 +220,7 @@ def decline_burst_details(df: DataFrame, min_declines: int = 4, span_us: int = D
     joined = declined.join(bursts, (declined["card_number"] == bursts["_card"]) & inside)
     return joined.select(
         "card_number", "burst_start", "max_declines_24h", "job_id", "source_file", "person_name",
-        "txn_datetime", "txn_ts", "merch_name", amount().alias("txn_amount"),
+        "txn_datetime", "txn_ts", "merch_name", amount_of(df).alias("txn_amount"),
     )
 
 
@@ -232,7 +232,7 @@ def merchant_daily_revenue(df: DataFrame, days: int = 28) -> DataFrame:
     """
     approved = df.where(is_status(APPROVED) & event_ts().isNotNull())
     daily = approved.groupBy("merch_name", event_date().alias("txn_date")).agg(
-        F.count(F.lit(1)).alias("approved_rows"), F.sum(cents()).alias("_cents")
+        F.count(F.lit(1)).alias("approved_rows"), F.sum(cents_of(df)).alias("_cents")
     )
     trailing = Window.partitionBy("merch_name").orderBy(F.unix_date("txn_date")).rangeBetween(-(days - 1), 0)
     return daily.select(

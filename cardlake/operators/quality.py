@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import DECLINED, LABEL_LISTS, LANDED_FIELDS, is_status, normal_form
-from cardlake.functions.parse import amount, cents, event_date, event_ts
+from cardlake.functions.parse import amount_of, cents_of, event_date, event_ts
 from cardlake.operators import reports
 
 LINE = ["job_id", *LANDED_FIELDS]
@@ -135,7 +135,7 @@ def amount_outliers(df: DataFrame, sigmas: float = 4.0, min_rows: int = 20) -> D
     which adaptive execution splits, instead of one task holding all of it.
     """
     typed = df.where(F.col("person_name").isNotNull()).select(
-        "job_id", "source_file", "person_name", "txn_datetime", "merch_name", amount().alias("amt"), cents().alias("_c")
+        "job_id", "source_file", "person_name", "txn_datetime", "merch_name", amount_of(df).alias("amt"), cents_of(df).alias("_c")
     )
     c = F.col("_c").cast("decimal(38,0)")
     sums = typed.groupBy("person_name").agg(

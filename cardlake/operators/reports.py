@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, LANDED_FIELDS, PENDING, REVERSED, is_status
-from cardlake.functions.parse import CENTS, amount, event_date, with_cents
+from cardlake.functions.parse import CENTS, amount_of, event_date, with_cents
 
 BATCH = ("job_id",)
 
@@ -92,7 +92,7 @@ def high_risk_txns(
     50,000.49 is left out. Every matching row is returned, repeats included;
     ``txn_amount`` comes back as DECIMAL(12,2).
     """
-    amt = amount("txn_amount")
+    amt = amount_of(df)
     cols = [*by] + [amt.alias(f) if f == "txn_amount" else F.col(f) for f in LANDED_FIELDS]
     return df.where(
         is_status(DECLINED)

@@ -52,3 +52,28 @@ def test_sorted_by_batch_then_measure(rows, name, measure):
         present = [v for v in values if v is not None]
         assert present == sorted(present, reverse=True)
         assert values[: len(present)] == present
+
+
+def test_reports_over_typed_table_match_landed(spark, rows):
+    from cardlake.operators import conform
+    from cardlake.sources import spec as specs
+    from cardlake.sources.tables import schema_specs
+
+    fields = specs.load_spec(schema_specs(spark, data_dir("sf0.01")), specs.LANDING_SPEC)
+    typed = conform.typed_transactions(rows, fields)
+    assert "EvalPython" not in _plan(reports.merchant_performance(typed))
+    for name, fn in reports.REPORTS.items():
+        a = sorted(map(tuple, fn(rows).collect()), key=repr)
+        b = sorted(map(tuple, fn(typed).collect()), key=repr)
+        assert a == b, name
+    from cardlake.plans import curated
+    from cardlake.session import work_path
+
+    path = work_path(spark, "test_typed_plan", fresh=True)
+    curated.load_typed_table(rows, fields, path)
+    stored = curated.read_typed(spark, path, curated.TYPED_SCHEMA)
+    plan = _plan(reports.customer_segments(stored))
+    assert "RLIKE" not in plan.upper()
+    assert sorted(map(tuple, reports.customer_segments(stored).collect()), key=repr) == sorted(
+        map(tuple, reports.customer_segments(rows).collect()), key=repr
+    )
