@@ -152,37 +152,37 @@ def card_sessions(df: DataFrame, gap_minutes: int = 30, bucket_us: int = HOUR_US
         F.unix_micros(ts).alias("us"),
         is_status(DECLINED).alias("_declined"),
         cents_of(df).alias("_cents"),
-    ).withColumn("day", F.floor(F.col("us") / bucket_us))
+    ).withColumn("bucket", F.floor(F.col("us") / bucket_us))
 
-    per_card_days = Window.partitionBy("card_number").orderBy("day")
-    days = (
-        rows.groupBy("card_number", "day")
+    per_card_buckets = Window.partitionBy("card_number").orderBy("bucket")
+    buckets = (
+        rows.groupBy("card_number", "bucket")
         .agg(F.max("us").alias("_last"))
-        .select("card_number", "day", F.lag("_last").over(per_card_days).alias("_prev_last"))
+        .select("card_number", "bucket", F.lag("_last").over(per_card_buckets).alias("_prev_last"))
     )
-    in_day = Window.partitionBy("card_number", "day").orderBy("us")
-    prev = F.lag("us").over(in_day)
+    in_bucket = Window.partitionBy("card_number", "bucket").orderBy("us")
+    prev = F.lag("us").over(in_bucket)
     gap_to_prev = F.when(prev.isNotNull(), F.col("us") - prev).otherwise(F.col("us") - F.col("_prev_last"))
-    flagged = rows.join(days, ["card_number", "day"]).withColumn(
+    flagged = rows.join(buckets, ["card_number", "bucket"]).withColumn(
         "_start", F.when(F.coalesce(gap_to_prev > gap_us, F.lit(True)), F.col("us"))
     )
     # A value range, not a row count, so rows sharing a time all see a start made at that time.
-    so_far = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("_start_in_day", F.max("_start").over(so_far))
+    so_far = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = flagged.withColumn("_start_in_bucket", F.max("_start").over(so_far))
 
     carried = (
-        flagged.groupBy("card_number", "day")
-        .agg(F.max("_start").alias("_day_start"))
+        flagged.groupBy("card_number", "bucket")
+        .agg(F.max("_start").alias("_bucket_start"))
         .select(
             "card_number",
-            "day",
-            F.max("_day_start")
-            .over(per_card_days.rowsBetween(Window.unboundedPreceding, -1))
+            "bucket",
+            F.max("_bucket_start")
+            .over(per_card_buckets.rowsBetween(Window.unboundedPreceding, -1))
             .alias("_carried"),
         )
     )
-    sessions = flagged.join(carried, ["card_number", "day"]).withColumn(
-        "_session", F.coalesce("_start_in_day", "_carried")
+    sessions = flagged.join(carried, ["card_number", "bucket"]).withColumn(
+        "_session", F.coalesce("_start_in_bucket", "_carried")
     )
     agg = sessions.groupBy("card_number", "_session").agg(
         F.max("us").alias("_end"),
