@@ -49,16 +49,20 @@ def latest_job_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ready_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs whose current status is EXTRACTED, with their landing folder."""
     return joblog.ready_batches(job_log(spark, tables_dir))
 
 
 def job_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Milestone times, attempts, failures and current status of every job."""
     return joblog.job_lifecycle(job_log(spark, tables_dir))
 
 
 def stalled_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs left in RUNNING or CREATED with no change for ``idle_hours`` or more."""
     return joblog.stalled_jobs(job_log(spark, tables_dir))
 
 
 def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files against job statuses: unregistered, missing rows, stale output."""
     return joblog.batch_reconciliation(job_log(spark, tables_dir), card_txns(spark, tables_dir))
