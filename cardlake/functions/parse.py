@@ -108,3 +108,9 @@ def event_hour(c: str | Column = "txn_datetime") -> Column:
 def event_month(c: str | Column = "txn_datetime") -> Column:
     """First day of the calendar month of ``event_ts``, as DATE."""
     return F.trunc(event_date(c), "month")
+
+
+def hour_start(ts: Column) -> Column:
+    """``ts`` truncated to the whole UTC hour, whatever the session time zone."""
+    hour_us = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour_us) * hour_us)

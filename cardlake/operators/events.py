@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, is_status
-from cardlake.functions.parse import amount_of, cents_of, event_date, event_ts
+from cardlake.functions.parse import amount_of, cents_of, event_date, event_ts, hour_start
 
 DAY_US = 86_400_000_000
 
@@ -24,7 +24,7 @@ def hourly_volume(df: DataFrame) -> DataFrame:
     approved = is_status(APPROVED)
     agg = (
         df.where(ts.isNotNull())
-        .groupBy(F.date_trunc("hour", ts).alias("window_start"))
+        .groupBy(hour_start(ts).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("txn_rows"),
             F.count_if(approved).alias("approved_rows"),

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardlake.functions import money
 from cardlake.functions import sqlparts as _S
 from cardlake.functions.labels import APPROVED, DECLINED, LANDED_FIELDS, is_status
-from cardlake.functions.parse import cents, event_date, event_ts
+from cardlake.functions.parse import cents, event_date, event_ts, hour_start
 from cardlake.operators import events, joblog, quality, reports
 from cardlake.plans import batches
 from cardlake.sources import landing
@@ -180,7 +180,7 @@ def hourly_volume(stream: DataFrame, table: str, checkpoint: str, once: bool = T
     approved = is_status(APPROVED)
     agg = (
         stream.where(ts.isNotNull())
-        .groupBy(F.date_trunc("hour", ts).alias("window_start"))
+        .groupBy(hour_start(ts).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("txn_rows"),
             F.count_if(approved).alias("approved_rows"),

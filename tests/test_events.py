@@ -75,3 +75,21 @@ def test_bursts_match_brute_force(spark):
             assert got[card] == (n, start)
         else:
             assert card not in got
+
+
+def test_hourly_windows_ignore_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    data = _made_up(7)
+    df = _table(spark, data)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = {}
+        for tz in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            rows = events.hourly_volume(df).select(F.unix_micros("window_start").alias("w"), "txn_rows").collect()
+            got[tz] = sorted(map(tuple, rows))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got["UTC"] == got["Asia/Kolkata"]
+    assert all(w % 3_600_000_000 == 0 for w, _ in got["UTC"])
