@@ -6,10 +6,10 @@ hashes, in 30 bands of 5; nodes that share a band meet in a bucket. Signatures r
 out unlikely pairs, full shingle sets confirm the rest, and links are joined into
 components.
 
-A bucket's members are compared with a few of them, the pivots. Members that then
-belong to one component need no further look. For the others the number of pivots
-grows eightfold per round, up to the whole bucket, so no link is missed and large
-groups of copies cost little more than their number of rows.
+A bucket's members are compared with its least member first. Most buckets then
+belong to one component and need no further look. Nodes of the others are compared
+with each other in blocks of bounded size, so that no link is missed: a task counts
+the shingles that its texts share and returns only the links that join components.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from cardlake.llm.text import read_table
 from cardlake.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 30, 5
-PIVOT_GROWTH = 8
+BLOCK = 512  # texts on each side of a comparison of all with all
+COLUMNS = 1 << 13
 # An estimate from 150 minima is off by 0.25 or more in fewer than one of 10 ** 12 pairs at 0.8.
 ESTIMATE_MARGIN = 0.25
 CHUNK = 1 << 16  # shingles hashed at once, to stay in the processor's cache
@@ -99,6 +100,61 @@ def confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, percent
     return both(hopeful, texts, "text").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share, as a square matrix."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.cumsum(counts > 1) - 1
+    owners, columns = owners[counts[columns] > 1], common[columns[counts[columns] > 1]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(common[-1]) + 1, COLUMNS):
+        here = (columns >= start) & (columns < start + COLUMNS)
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owners[here], columns[here] - start] = 1
+        shared += has @ has.T
+    return shared.astype(np.int64)
+
+
+def joining_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between rows of different labels, as few as join all labels that have any."""
+    sets = shingle_sets(rows["text"])
+    sizes, shared = np.array([len(s) for s in sets]), shared_counts(sets)
+    labels = rows["label"].to_numpy()
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    above: dict[int, int] = {}
+
+    def top(label: int) -> int:
+        while label in above:
+            label = above[label]
+        return label
+
+    links = []
+    for a, b in np.argwhere(np.triu(linked & (labels[:, None] != labels))):
+        x, y = top(labels[a]), top(labels[b])
+        if x != y:
+            above[max(x, y)] = min(x, y)
+            links.append((labels[a], labels[b]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def all_links(undecided: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between the labels of nodes that share buckets; rows of ``bucket``, ``node`` and ``label``."""
+    least = undecided.groupBy("bucket").agg(F.min("node").alias("b"))
+    chains = components(undecided.join(least, "bucket").select(F.col("node").alias("a"), "b"))
+    nodes = undecided.select("node", "label").distinct().join(chains, "node", "left")
+    nodes = nodes.select("node", "label", F.coalesce("component", "node").alias("chain"))
+    sizes = nodes.groupBy("chain").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (
+        nodes.join(sizes, "chain")
+        .select("chain", "node", "label", own.alias("own"), other.alias("other"))
+        .join(texts.withColumnRenamed("doc_id", "node"), "node")
+        .groupBy("chain", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .applyInPandas(lambda rows: joining_links(rows, percent), "a bigint, b bigint")
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -113,48 +169,28 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     banded = nodes.select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "value")).select(
         "node", F.xxhash64("band", "value").alias("bucket")
     )
-    shared = (
-        banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where(F.col("size") > 1)
-    )
-    # A member's place decides in which round it is a pivot; the least member comes first.
-    place = F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(
-        F.pmod(F.xxhash64("node", "bucket"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
-    )
-    members = banded.join(shared, "bucket").select("bucket", "node", "size", place.alias("place")).checkpoint()
+    shared = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    members = banded.join(shared.where(F.col("size") > 1), "bucket").select("bucket", "node", "pivot").checkpoint()
     involved = members.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
-    signatures = nodes.select("doc_id", "signature").join(involved, "doc_id", "left_semi").checkpoint()
-
-    labelled = members.withColumn("label", F.col("node"))
-    links, done, pivots = None, -1.0, 0.0
-    while True:
-        open_members = labelled.where(F.col("place") > done)
-        chosen = open_members.where(F.col("place") <= pivots)
-        pairs = (
-            chosen.select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
-            .join(open_members.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b")), "bucket")
-            .where(F.col("label_a") != F.col("label_b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
-        new = confirmed(pairs, signatures, texts, percent)
-        links = components(new if links is None else links.unionByName(new))
-        label = F.coalesce("component", "node")
-        labelled = members.join(links, "node", "left").select("bucket", "node", "size", "place", label.alias("label"))
-        links = links.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        done, pivots = pivots, max(1.0, pivots) * PIVOT_GROWTH
-        # Buckets whose members all met a pivot, or belong together, are settled.
-        undecided = labelled.where(F.col("place") > done).groupBy("bucket").agg(
-            F.min("label").alias("low"), F.max("label").alias("high")
-        ).where(F.col("low") != F.col("high"))
-        labelled = labelled.join(undecided.select("bucket"), "bucket", "left_semi").checkpoint()
-        if labelled.isEmpty():
-            break
-    component = F.coalesce("b", "node", "doc_id")
+    signatures = nodes.select("doc_id", "signature").join(involved, "doc_id", "left_semi")
+
+    pairs = members.where(F.col("node") != F.col("pivot")).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    links = components(confirmed(pairs.distinct(), signatures, texts, percent))
+    labelled = members.join(links, "node", "left").select(
+        "bucket", "node", "pivot", F.coalesce("component", "node").alias("label")
+    )
+    # The pivot has met everyone: a bucket is settled if the others are of one label.
+    labels = labelled.where(F.col("node") != F.col("pivot")).groupBy("bucket").agg(
+        F.min("label").alias("low"), F.max("label").alias("high")
+    )
+    undecided = labelled.join(labels.where(F.col("low") != F.col("high")), "bucket", "left_semi").checkpoint()
+    links = links.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    links = components(links.unionByName(all_links(undecided, texts, percent)))
     return (
         rows.join(first, "set_key", "left")
-        .join(links.withColumnRenamed("a", "node"), "node", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
+        .join(links, "node", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
