@@ -13,11 +13,20 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame
+
 from cardlake.plans import batches
 from cardlake.session import build_session
 from cardlake.sources.tables import value_pools
 
 
+def print_rows(df: DataFrame) -> None:
+    """Every row of a job's result, one per line."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cardlake")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,9 +48,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session("cardlake-" + args.command)
     if args.command == "transform-batch":
-        batches.transform_batch(spark, args.landing, args.processed, args.status_log, args.job_id).show(truncate=False)
+        print_rows(batches.transform_batch(spark, args.landing, args.processed, args.status_log, args.job_id))
     elif args.command == "transform-pending":
-        batches.transform_pending_batches(spark, args.landing, args.processed, args.status_log).show(truncate=False)
+        print_rows(batches.transform_pending_batches(spark, args.landing, args.processed, args.status_log))
     else:
         pools = value_pools(spark, args.pools)
         batches.extract_batch(

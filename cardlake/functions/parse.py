@@ -24,12 +24,12 @@ from pyspark.sql.types import DecimalType
 
 # A plain signed decimal number: digits with an optional fraction, no
 # exponent, separators or currency symbols.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # The accepted event-time layouts, with the parts captured as groups.
 EVENT_TIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]))?$"
+    r"(?:[ T]([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]))?\z"
 )
 
 AMOUNT_TYPE = "decimal(12,2)"

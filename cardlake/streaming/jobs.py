@@ -32,6 +32,9 @@ from cardlake.operators import events, joblog, quality, reports
 from cardlake.plans import batches
 from cardlake.sources import landing
 
+# No landed file is too old to be read; the option has no "unlimited".
+MAX_FILE_AGE = "36500000d"
+
 LANDED_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -66,7 +69,7 @@ BUCKETS = 64
 
 def landed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files under ``root/job_id=<id>/`` carrying their landing metadata columns."""
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root).select("job_id", "source_file", "landed_at", *LANDED_FIELDS)
@@ -81,7 +84,7 @@ def landed_csv_stream(
     ``landed_at`` its modification time, both from Spark's file metadata;
     every field is read as text.
     """
-    reader = spark.readStream.schema(landing.landed_schema()).options(**landing.READ_OPTIONS).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(landing.landed_schema()).options(**landing.READ_OPTIONS).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = F.col("_metadata.file_path")
@@ -103,7 +106,7 @@ def landed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def change_stream(spark: SparkSession, root: str) -> DataFrame:
     """Status changes as they arrive."""
-    return spark.readStream.schema(JOB_LOG_SCHEMA).option("maxFileAge", "3650d").parquet(root)
+    return spark.readStream.schema(JOB_LOG_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(root)
 
 
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
@@ -112,6 +115,17 @@ def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
+# Declared, because ids such as 01234 would be read back from folder names as numbers.
+DEDUPED_SCHEMA = T.StructType(
+    [
+        *[T.StructField(f, T.StringType()) for f in LANDED_FIELDS],
+        T.StructField("first_landed_at", T.TimestampType()),
+        T.StructField("job_id", T.StringType()),
+        T.StructField("epoch", T.LongType()),
+    ]
+)
+
+
 def _epoch_write(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write a micro-batch's output as its own epoch partition, replacing it on replay."""
     (
@@ -307,7 +321,8 @@ def dedupe_landing(stream: DataFrame, table: str, checkpoint: str, once: bool =
         fresh = lines
         try:
             seen = (
-                spark.read.parquet(table)
+                spark.read.schema(DEDUPED_SCHEMA)
+                .parquet(table)
                 .where(F.col("job_id").isin(jobs) & (F.col("epoch") < epoch))
                 .select(*line)
             )

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cardlake.operators import conform
 from cardlake.functions.parse import amount, event_date, event_ts
 
 PLAIN = re.compile(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)")
@@ -64,3 +65,11 @@ def test_parsers_match_python(spark, values):
         want = py_ts(r.txn_datetime)
         assert r.t == want, r
         assert r.d == (want.date() if want else None), r
+
+
+def test_a_final_line_break_is_not_part_of_a_number_or_time(spark):
+    row = spark.sql("SELECT '450.00\\n' AS a, '2026-01-01 10:00:00\\n' AS t").first()
+    assert row.a.endswith("\n")
+    for pattern, value in ((conform.AMOUNT_FORM, row.a), (conform.EVENT_TIME_FORM, row.t)):
+        found = spark.createDataFrame([(value,), (value.strip(),)], "v string").select(F.col("v").rlike(pattern)).collect()
+        assert [r[0] for r in found] == [False, True]
