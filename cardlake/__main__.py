@@ -2,6 +2,7 @@
 
     python -m cardlake transform-batch --landing L --processed P --status-log S --job-id 5a5a5
     python -m cardlake transform-pending --landing L --processed P --status-log S
+    python -m cardlake stream-reports --landing L --processed P --checkpoint C [--keep-running]
     python -m cardlake extract-batch --pools T --landing L --status-log S --job-id 0fa1c [--rows N --seed K --year Y]
 
 Paths are folders every executor can reach. The session's
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from cardlake.plans import batches
 from cardlake.session import build_session
 from cardlake.sources.tables import value_pools
+from cardlake.streaming import jobs
 
 
 def print_rows(df: DataFrame) -> None:
@@ -33,10 +35,14 @@ def main(argv: list[str] | None = None) -> int:
     one = sub.add_parser("transform-batch", help="run, save and record the ten reports of one batch")
     pending = sub.add_parser("transform-pending", help="transform every batch whose job is EXTRACTED")
     extract = sub.add_parser("extract-batch", help="fabricate and land one batch")
-    for p in (one, pending, extract):
+    stream = sub.add_parser("stream-reports", help="keep the reports of landed batches current as files land")
+    stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    stream.add_argument("--keep-running", action="store_true", help="look for new files every 30 seconds")
+    for p in (one, pending, extract, stream):
         p.add_argument("--landing", required=True, help="root of the job_id=<id> batch folders")
+    for p in (one, pending, extract):
         p.add_argument("--status-log", required=True, help="status change-log table")
-    for p in (one, pending):
+    for p in (one, pending, stream):
         p.add_argument("--processed", required=True, help="root of the saved reports")
     for p in (one, extract):
         p.add_argument("--job-id", required=True)
@@ -51,11 +57,17 @@ def main(argv: list[str] | None = None) -> int:
         print_rows(batches.transform_batch(spark, args.landing, args.processed, args.status_log, args.job_id))
     elif args.command == "transform-pending":
         print_rows(batches.transform_pending_batches(spark, args.landing, args.processed, args.status_log))
+    elif args.command == "stream-reports":
+        landed = jobs.landed_csv_stream(spark, args.landing)
+        once = not args.keep_running
+        jobs.incremental_reports(landed, args.landing, args.processed, args.checkpoint, once).awaitTermination()
+        print_rows(batches.read_manifest(spark, args.processed))
     else:
         pools = value_pools(spark, args.pools)
-        batches.extract_batch(
+        landed = batches.extract_batch(
             spark, pools, args.landing, args.status_log, args.job_id, n=args.rows, seed=args.seed, year=args.year
-        ).groupBy("job_id").count().show()
+        )
+        print_rows(landed.groupBy("job_id").count())
     spark.stop()
     return 0
 

@@ -400,7 +400,12 @@ def card_sessions(stream: DataFrame, table: str, checkpoint: str, once: bool = T
 
 
 def incremental_reports(
-    stream: DataFrame, landing_root: str, processed_root: str, checkpoint: str, once: bool = True
+    stream: DataFrame,
+    landing_root: str,
+    processed_root: str,
+    checkpoint: str,
+    once: bool = True,
+    read_landed: Callable[[SparkSession, str], DataFrame] = landing.read_landing,
 ) -> StreamingQuery:
     """Keep the ten per-batch reports current as batch files land.
 
@@ -408,14 +413,17 @@ def incremental_reports(
     batches are re-read whole from the landing folder and their reports and
     manifest replaced, so a report never covers part of a batch's files and
     other batches' outputs stay as they are. A trigger with no new files
-    writes nothing.
+    writes nothing. ``read_landed`` reads the landing folder: CSV files
+    (``landed_csv_stream``) unless another reader such as ``landed_rows`` is
+    given.
     """
+
     def handle(batch: DataFrame, epoch: int) -> None:
         jobs = [r.job_id for r in batch.select("job_id").distinct().collect()]
         if not jobs:
             return
         spark = batch.sparkSession
-        whole = landed_rows(spark, landing_root).where(F.col("job_id").isin(jobs))
+        whole = read_landed(spark, landing_root).where(F.col("job_id").isin(jobs))
         batches.run_bundle(whole, processed_root)
 
     return _run(stream.select("job_id").writeStream.foreachBatch(handle), checkpoint, once)

@@ -72,7 +72,7 @@ def test_incremental_reports_recompute_whole_batches(spark, landed):
     root, waves = landed
 
     def start(stream, out, ckpt):
-        return jobs.incremental_reports(stream, f"{root}/landing", out, ckpt)
+        return jobs.incremental_reports(stream, f"{root}/landing", out, ckpt, read_landed=jobs.landed_rows)
 
     _replay(spark, root, waves[:2], start)
     early = {(r.job_id, r.report): r.row_count for r in read_manifest(spark, f"{root}/out").collect()}
@@ -119,3 +119,28 @@ def test_csv_landing_stream(spark):
     assert sorted(map(tuple, got.select(*key).collect()), key=repr) == sorted(
         map(tuple, want.select(*key).collect()), key=repr
     )
+
+
+def test_reports_follow_landed_csv_batches(spark):
+    from support import data_dir
+
+    from cardlake.plans import batches
+    from cardlake.sources import landing
+    from cardlake.sources.tables import value_pools
+
+    root = work_path(spark, "test_csv_reports", fresh=True)
+    raw, out = f"{root}/raw", f"{root}/processed"
+    pools = value_pools(spark, data_dir("sf0.001"))
+
+    def run():
+        stream = jobs.landed_csv_stream(spark, raw)
+        jobs.incremental_reports(stream, raw, out, f"{root}/ckpt").awaitTermination()
+        return {r.job_id: r.row_count for r in read_manifest(spark, out).where("report = 'Input'").collect()}
+
+    batch = batches.extract_batch(spark, pools, raw, f"{root}/log", "01234", n=50)
+    assert run() == {"01234": 50}
+    late = batch.limit(7).drop("job_id")
+    late.write.mode("append").options(**landing.CSV_OPTIONS).csv(f"{raw}/job_id=01234")
+    batches.extract_batch(spark, pools, raw, f"{root}/log", "a1b2c", n=20)
+    assert run() == {"01234": 57, "a1b2c": 20}
+    assert run() == {"01234": 57, "a1b2c": 20}
