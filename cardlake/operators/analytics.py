@@ -281,12 +281,17 @@ def approx_distinct_cards_by_merchant(df: DataFrame, rsd: float = 0.01) -> DataF
     return df.groupBy("merch_name").agg(F.approx_count_distinct("card_number", rsd).alias("distinct_cards"))
 
 
-def approx_distinct_cardholders_by_city(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL cardholder names per city and event month."""
+def approx_distinct_cardholders_by_city(df: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL cardholder names per city and event month.
+
+    The sketches stay small for the many small groups. Names are hashed first,
+    as a sketch ignores empty text.
+    """
+    name = F.when(F.col("person_name").isNotNull(), F.xxhash64("person_name"))
     return (
         df.where(event_ts().isNotNull())
         .groupBy("city", event_month().alias("month"))
-        .agg(F.approx_count_distinct("person_name", rsd).alias("distinct_persons"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)).alias("distinct_persons"))
     )
 
 

@@ -90,6 +90,33 @@ def test_reloading_a_batch_replaces_only_it(spark):
     curated.merge_batches(rows, fields, table)
     before = sorted(map(tuple, curated.read_typed(spark, table, curated.STORED_CURATED_SCHEMA).collect()), key=repr)
     curated.merge_batches(rows, fields, table, job_ids=[first])
+    # Without the other batches' landed rows, some of which share its landing day here.
+    same_day = rows.where(F.col("job_id") == first).withColumn("landed_at", F.lit(dt.datetime(2026, 5, 1)))
+    shared = work_path(spark, "test_shared_day", fresh=True)
+    curated.merge_batches(same_day.union(same_day.withColumn("job_id", F.lit("other")).select(rows.columns)), fields, shared)
+    size = curated.read_typed(spark, shared, curated.STORED_CURATED_SCHEMA).count()
+    curated.merge_batches(same_day, fields, shared)
+    kept = curated.read_typed(spark, shared, curated.STORED_CURATED_SCHEMA).groupBy("job_id").count().collect()
+    assert {r.job_id: r["count"] for r in kept} == {first: size // 2, "other": size // 2}
     after = sorted(map(tuple, curated.read_typed(spark, table, curated.STORED_CURATED_SCHEMA).collect()), key=repr)
     assert before == after
     assert len(after) == rows.distinct().select(*[c for c in rows.columns if c not in ("source_file", "landed_at")]).distinct().count()
+
+
+def test_generation_follows_a_spec_file(spark):
+    import json
+
+    from cardlake.session import local_path
+    from cardlake.sources import spec as specs
+
+    # A made-up spec: another order and a field that no rule fills.
+    path = work_path(spark, "test_spec", fresh=True) + ".json"
+    os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
+    with open(local_path(path), "w") as out:
+        json.dump([{"field_name": "city", "datatype": "STRING"}, {"field_name": "points", "datatype": "INTEGER"},
+                   {"field_name": "txn_amount", "datatype": "DECIMAL", "precision": 14, "scale": 3}], out)
+    fields = specs.load_spec(specs.read_spec_file(spark, path, "own"), "own")
+    pools = value_pools(spark, data_dir("sf0.001"))
+    rows = generate.generate_transactions(spark, pools, 40, 1, dt.datetime(2026, 1, 1), 60, fields=fields)
+    assert rows.dtypes == [("city", "string"), ("points", "int"), ("txn_amount", "decimal(14,3)")]
+    assert rows.where("city is not null and points is null and txn_amount >= 0").count() == 40
