@@ -15,7 +15,9 @@ from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, is_status
 from cardlake.functions.parse import amount_of, cents_of, event_date, event_ts, hour_start
 
-DAY_US = 86_400_000_000
+MINUTE_US = 60_000_000
+HOUR_US = 60 * MINUTE_US
+DAY_US = 24 * HOUR_US
 
 
 def hourly_volume(df: DataFrame) -> DataFrame:
@@ -53,15 +55,21 @@ def landing_progress(df: DataFrame) -> DataFrame:
     )
 
 
-def decline_bursts(
-    df: DataFrame, min_declines: int = 4, span_us: int = DAY_US, bucket_us: int = 3_600_000_000
-) -> DataFrame:
-    """Cards with ``min_declines`` or more declines within a 24-hour span of event time.
+def declined_times(df: DataFrame) -> DataFrame:
+    """``card_number``, ``us`` (event time in microseconds) and ``m``, the card's declined rows at that time."""
+    ts = event_ts()
+    return (
+        df.where(is_status(DECLINED) & F.col("card_number").isNotNull() & ts.isNotNull())
+        .groupBy("card_number", F.unix_micros(ts).alias("us"))
+        .agg(F.count(F.lit(1)).alias("m"))
+    )
 
-    For each declined row at time t, its count is the card's declined rows
-    in ``[t, t + 24h)``; a card's score is its largest count, reached first
-    at ``burst_start``. Rows are first reduced to distinct (card, time)
-    with their multiplicity. With hour buckets, a count is three terms:
+
+def burst_counts(times: DataFrame, span_us: int = DAY_US, bucket_us: int = HOUR_US) -> DataFrame:
+    """``card_number``, ``us`` and ``n``, the card's declined rows in ``[us, us + span_us)``.
+
+    ``times`` has one row per card and time, as ``declined_times`` gives them.
+    With hour buckets, a count is three terms:
 
     1. rows of t's own hour at or after t (a window per card and hour);
     2. the 23 following hours in full (a window over the small table of
@@ -76,13 +84,7 @@ def decline_bursts(
     if span_us % bucket_us:
         raise ValueError("span_us must be a whole number of buckets")
     span_b = span_us // bucket_us
-    ts = event_ts()
-    d = (
-        df.where(is_status(DECLINED) & F.col("card_number").isNotNull() & ts.isNotNull())
-        .groupBy("card_number", F.unix_micros(ts).alias("us"))
-        .agg(F.count(F.lit(1)).alias("m"))
-        .withColumn("b", F.floor(F.col("us") / bucket_us))
-    )
+    d = times.withColumn("b", F.floor(F.col("us") / bucket_us))
     at_or_after = (
         Window.partitionBy("card_number", "b")
         .orderBy(F.col("us").desc())
@@ -109,43 +111,43 @@ def decline_bursts(
         .where("probe")
         .select("card_number", (F.col("us") - span_us).alias("us"), "t3")
     )
-    counted = (
+    return (
         own.join(middle, ["card_number", "b"])
         .join(last, ["card_number", "us"], "left")
         .select("card_number", "us", (F.col("t1") + F.col("t2") + F.coalesce("t3", F.lit(0))).alias("n"))
     )
-    per_card = counted.groupBy("card_number").agg(
-        F.max("n").alias("max_declines_24h"),
-        F.min_by("us", F.struct((-F.col("n")).alias("k"), F.col("us").alias("t"))).alias("_us"),
-    )
-    return per_card.where(F.col("max_declines_24h") >= min_declines).select(
-        "card_number", "max_declines_24h", F.timestamp_micros("_us").alias("burst_start")
+
+
+def busiest(counts: DataFrame, *by: str) -> DataFrame:
+    """The largest ``n`` per card (and the columns ``by``), with the first time ``us`` that reaches it."""
+    first_of_largest = F.min_by("us", F.struct((-F.col("n")).alias("k"), F.col("us").alias("t")))
+    return counts.groupBy("card_number", *by).agg(F.max("n").alias("n"), first_of_largest.alias("us"))
+
+
+def flagged_cards(largest: DataFrame, min_declines: int = 4) -> DataFrame:
+    """Cards whose busiest span has ``min_declines`` declines or more."""
+    return largest.where(F.col("n") >= min_declines).select(
+        "card_number", F.col("n").alias("max_declines_24h"), F.timestamp_micros("us").alias("burst_start")
     )
 
 
-HOUR_US = 3_600_000_000
+def decline_bursts(df: DataFrame, min_declines: int = 4, span_us: int = DAY_US) -> DataFrame:
+    """Cards with ``min_declines`` or more declines within a 24-hour span of event time.
 
+    For each declined row at time t, its count is the card's declined rows
+    in ``[t, t + 24h)``; a card's score is its largest count, reached first
+    at ``burst_start``.
+    """
+    return flagged_cards(busiest(burst_counts(declined_times(df), span_us)), min_declines)
 
-def card_sessions(df: DataFrame, gap_minutes: int = 30, bucket_us: int = HOUR_US) -> DataFrame:
-    """Each card's activity sessions, split where more than ``gap_minutes`` pass without a row.
 
-    A session starts at a card's first row and wherever the gap to the
-    previous row exceeds the limit (exactly the limit continues it).
+def session_parts(df: DataFrame, gap_minutes: int = 30, bucket_us: int = HOUR_US) -> DataFrame:
+    """Runs of a card's rows without a long gap, cut at full hours.
 
-    Row-level windows are keyed by card *and time bucket* (an hour by
-    default), so a card with a very large share of all rows is spread over
-    its hours. Only the per-bucket boundaries (last time, last session
-    start: one row per card and active bucket) are ordered per card, to
-    link a bucket to the card's previous active bucket:
-
-    1. a bucket's first row starts a session if the previous active
-       bucket's last row is more than the gap before it; any other row if
-       the previous row of its bucket is;
-    2. a row's session start is the latest start so far in its bucket, or
-       else the latest start of the card's earlier buckets;
-    3. sessions are aggregated by (card, session start).
+    ``start`` and ``end`` are event times in microseconds. Windows are keyed by
+    card *and hour*, so a card with a very large share of all rows is spread
+    over its hours; at most a few parts per card and hour remain.
     """
-    gap_us = gap_minutes * 60_000_000
     ts = event_ts()
     rows = df.where(F.col("card_number").isNotNull() & ts.isNotNull()).select(
         "card_number",
@@ -153,51 +155,63 @@ def card_sessions(df: DataFrame, gap_minutes: int = 30, bucket_us: int = HOUR_US
         is_status(DECLINED).alias("_declined"),
         cents_of(df).alias("_cents"),
     ).withColumn("bucket", F.floor(F.col("us") / bucket_us))
-
-    per_card_buckets = Window.partitionBy("card_number").orderBy("bucket")
-    buckets = (
-        rows.groupBy("card_number", "bucket")
-        .agg(F.max("us").alias("_last"))
-        .select("card_number", "bucket", F.lag("_last").over(per_card_buckets).alias("_prev_last"))
-    )
     in_bucket = Window.partitionBy("card_number", "bucket").orderBy("us")
-    prev = F.lag("us").over(in_bucket)
-    gap_to_prev = F.when(prev.isNotNull(), F.col("us") - prev).otherwise(F.col("us") - F.col("_prev_last"))
-    flagged = rows.join(buckets, ["card_number", "bucket"]).withColumn(
-        "_start", F.when(F.coalesce(gap_to_prev > gap_us, F.lit(True)), F.col("us"))
-    )
     # A value range, not a row count, so rows sharing a time all see a start made at that time.
     so_far = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("_start_in_bucket", F.max("_start").over(so_far))
+    gap = F.col("us") - F.lag("us").over(in_bucket)
+    starts = rows.withColumn("_start", F.when(F.coalesce(gap > gap_minutes * MINUTE_US, F.lit(True)), F.col("us")))
+    return (
+        starts.withColumn("start", F.max("_start").over(so_far))
+        .groupBy("card_number", "bucket", "start")
+        .agg(
+            F.max("us").alias("end"),
+            F.count(F.lit(1)).alias("txn_rows"),
+            F.count_if("_declined").alias("declined_rows"),
+            F.sum("_cents").alias("cents"),
+        )
+        .drop("bucket")
+    )
+
+
+def merged_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Whole sessions from parts of them, in any number and order, overlapping or not.
 
-    carried = (
-        flagged.groupBy("card_number", "bucket")
-        .agg(F.max("_start").alias("_bucket_start"))
+    A part continues the session before it if it starts no more than
+    ``gap_minutes`` after the latest end so far. So parts can be made from any
+    split of the rows, for example one set for each arrival of files.
+    """
+    in_order = Window.partitionBy("card_number").orderBy("start", "end")
+    latest_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("start") - latest_end > gap_minutes * MINUTE_US, F.lit(True))
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        parts.withColumn("_new", F.when(starts, F.col("start")))
+        .withColumn("_session", F.max("_new").over(so_far))
+        .groupBy("card_number", "_session")
+        .agg(
+            F.max("end").alias("_end"),
+            F.sum("txn_rows").alias("txn_rows"),
+            F.sum("declined_rows").alias("declined_rows"),
+            money.cents_to_double(F.sum("cents")).alias("amount"),
+        )
         .select(
             "card_number",
-            "bucket",
-            F.max("_bucket_start")
-            .over(per_card_buckets.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("_carried"),
+            F.timestamp_micros("_session").alias("session_start"),
+            F.timestamp_micros("_end").alias("session_end"),
+            "txn_rows",
+            "declined_rows",
+            "amount",
         )
     )
-    sessions = flagged.join(carried, ["card_number", "bucket"]).withColumn(
-        "_session", F.coalesce("_start_in_bucket", "_carried")
-    )
-    agg = sessions.groupBy("card_number", "_session").agg(
-        F.max("us").alias("_end"),
-        F.count(F.lit(1)).alias("txn_rows"),
-        F.count_if("_declined").alias("declined_rows"),
-        money.sum2("_cents").alias("amount"),
-    )
-    return agg.select(
-        "card_number",
-        F.timestamp_micros("_session").alias("session_start"),
-        F.timestamp_micros("_end").alias("session_end"),
-        "txn_rows",
-        "declined_rows",
-        "amount",
-    )
+
+
+def card_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each card's activity sessions, split where more than ``gap_minutes`` pass without a row.
+
+    A session starts at a card's first row and wherever the gap to the
+    previous row exceeds the limit (exactly the limit continues it).
+    """
+    return merged_sessions(session_parts(df, gap_minutes), gap_minutes)
 
 
 def decline_burst_details(df: DataFrame, min_declines: int = 4, span_us: int = DAY_US) -> DataFrame:

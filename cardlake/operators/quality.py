@@ -36,15 +36,20 @@ def resend_files(df: DataFrame) -> DataFrame:
     such a copy is necessarily in another file, since a file has one landing
     time. Repeats inside one file therefore never count.
 
-    Rows are first reduced to one row per (line, file) with its repeat
-    count (partial aggregation, so a line repeated many times costs one row
-    per task); the window over each line then sees one row per file that
-    holds it.
+    A line's text is needed only to tell lines apart, so it is replaced by two
+    64-bit hashes before anything is shuffled. Rows are then reduced to one
+    row per (line, file) with its repeat count, so the window over each line
+    sees one row per file that holds it.
     """
-    per_file = df.groupBy(*LINE, "source_file").agg(
+    # Hashing skips NULLs, so whether a field is NULL is hashed beside it.
+    line = [x for c in LINE for x in (F.col(c), F.col(c).isNull())]
+    hashed = df.select(
+        "job_id", "source_file", "landed_at", F.xxhash64(*line).alias("_h1"), F.xxhash64(F.lit(1), *line).alias("_h2")
+    )
+    per_file = hashed.groupBy("job_id", "source_file", "_h1", "_h2").agg(
         F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("landed_at")
     )
-    first = F.min("landed_at").over(Window.partitionBy(*LINE))
+    first = F.min("landed_at").over(Window.partitionBy("_h1", "_h2"))
     marked = per_file.select("job_id", "source_file", "landed_at", "_n", (F.col("landed_at") > first).alias("_seen"))
     agg = marked.groupBy("job_id", "source_file").agg(
         F.min("landed_at").alias("landed_at"),

@@ -27,6 +27,7 @@ from cardlake.functions import money
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, LANDED_FIELDS, PENDING, REVERSED, is_status
 from cardlake.functions.parse import CENTS, amount_of, event_date, with_cents
+from cardlake.session import work_path
 
 BATCH = ("job_id",)
 
@@ -350,56 +351,20 @@ REPORT_KEYS = {
 }
 
 
-def _report_changes(before: DataFrame, after: DataFrame, keys: list[str] | None) -> DataFrame:
-    """Per batch: rows before and after, and rows added, removed and changed."""
-    if keys is None:
-        # No key: compare as multisets of whole rows.
-        cols = list(before.columns)
-        b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
-        a = after.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
-        b = b.select(*[F.col(c).alias(f"b_{c}") for c in cols], "_nb")
-        a = a.select(*[F.col(c).alias(f"a_{c}") for c in cols], "_na")
-        cond = [F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}")) for c in cols]
-        j = b.join(a, _all(cond), "full_outer").select(
-            F.coalesce("b_job_id", "a_job_id").alias("job_id"),
-            F.coalesce("_nb", F.lit(0)).alias("_nb"),
-            F.coalesce("_na", F.lit(0)).alias("_na"),
-        )
-        return j.groupBy("job_id").agg(
-            F.sum("_nb").alias("rows_before"),
-            F.sum("_na").alias("rows_after"),
-            F.sum(F.greatest(F.col("_na") - F.col("_nb"), F.lit(0))).alias("rows_added"),
-            F.sum(F.greatest(F.col("_nb") - F.col("_na"), F.lit(0))).alias("rows_removed"),
-            F.lit(0).cast("bigint").alias("rows_changed"),
-        )
-    measures = [c for c in before.columns if c not in ("job_id", *keys)]
-    b = before.select(*[F.col(c).alias(f"b_{c}") for c in before.columns], F.lit(True).alias("_in_b"))
-    a = after.select(*[F.col(c).alias(f"a_{c}") for c in after.columns], F.lit(True).alias("_in_a"))
-    cond = [F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}")) for c in ["job_id", *keys]]
-    j = b.join(a, _all(cond), "full_outer")
-    differs = _any([~F.col(f"b_{m}").eqNullSafe(F.col(f"a_{m}")) for m in measures])
-    both = F.col("_in_b").isNotNull() & F.col("_in_a").isNotNull()
-    return j.groupBy(F.coalesce("b_job_id", "a_job_id").alias("job_id")).agg(
-        F.count("_in_b").alias("rows_before"),
-        F.count("_in_a").alias("rows_after"),
-        F.count_if(F.col("_in_b").isNull()).alias("rows_added"),
-        F.count_if(F.col("_in_a").isNull()).alias("rows_removed"),
-        F.count_if(both & differs).alias("rows_changed"),
-    )
-
+def _compared(report: DataFrame, keys: list[str] | None) -> DataFrame:
+    """``job_id``, ``before``, ``after`` and ``changed`` per report row of either version.
 
-def _all(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
-def _any(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    ``report`` holds both versions, told apart by the column ``version``. Rows
+    with the same keys are one report row. A report without keys is compared
+    as a multiset of whole rows, so its ``before`` and ``after`` can exceed 1.
+    """
+    columns = [c for c in report.columns if c not in ("job_id", "version")]
+    values = F.struct(*[c for c in columns if keys is not None and c not in keys] or [F.lit(0)])
+    return report.groupBy("job_id", *(columns if keys is None else keys)).agg(
+        F.count_if(F.col("version") == "before").alias("before"),
+        F.count_if(F.col("version") == "after").alias("after"),
+        (~F.min(values).eqNullSafe(F.max(values))).alias("changed"),
+    ).select("job_id", "before", "after", "changed")
 
 
 def late_file_impact(df: DataFrame, late_after_hours: int = 24) -> DataFrame:
@@ -410,20 +375,33 @@ def late_file_impact(df: DataFrame, late_after_hours: int = 24) -> DataFrame:
     on-time files only and over all files, and how many report rows the late
     files added, removed or changed (same keys, other values). The report
     without keys (high-risk transactions) is compared as a multiset of rows.
+
+    Late rows are marked once and stored in the shared folder. Each report then
+    reads its few columns from there and gives both versions in one aggregation.
     """
     first = df.groupBy("job_id").agg(F.min("landed_at").alias("_first"))
-    tagged = df.join(first, "job_id")
-    on_time = tagged.where(F.col("landed_at") <= F.col("_first") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
-    out = None
-    for name, fn in REPORTS.items():
-        kwargs = {"ordered": False} if name in SORTED_REPORTS else {}
-        before, after = fn(on_time, **kwargs), fn(tagged, **kwargs)
-        changes = _report_changes(before, after, REPORT_KEYS[name]).withColumn("report", F.lit(BUNDLE_NAMES[name]))
-        out = changes if out is None else out.unionByName(changes)
-    batches = first.select("job_id")
-    grid = batches.select("job_id", F.explode(F.array(*[F.lit(n) for n in BUNDLE_NAMES.values()])).alias("report"))
+    on_time = F.col("landed_at") <= F.col("_first") + F.expr(f"INTERVAL {late_after_hours} HOURS")
+    path = work_path(df.sparkSession, "late_files", fresh=True)
+    marked = df.join(first, "job_id").select("job_id", *LANDED_FIELDS, on_time.alias("on_time"))
+    marked.write.parquet(path)
+    versions = F.when(F.col("on_time"), F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("after")))
+    both = df.sparkSession.read.schema(marked.schema).parquet(path).withColumn("version", F.explode(versions))
+
+    rows = None
+    for name, report in all_reports(both, by=("job_id", "version"), ordered=False).items():
+        compared = _compared(report, REPORT_KEYS[name]).withColumn("report", F.lit(BUNDLE_NAMES[name]))
+        rows = compared if rows is None else rows.unionByName(compared)
+    before, after = F.col("before"), F.col("after")
+    changes = rows.groupBy("job_id", "report").agg(
+        F.sum(before).alias("rows_before"),
+        F.sum(after).alias("rows_after"),
+        F.sum(F.greatest(after - before, F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(before - after, F.lit(0))).alias("rows_removed"),
+        F.count_if((before > 0) & (after > 0) & F.col("changed")).alias("rows_changed"),
+    )
+    grid = first.select("job_id", F.explode(F.array(*[F.lit(n) for n in BUNDLE_NAMES.values()])).alias("report"))
     counts = ["rows_before", "rows_after", "rows_added", "rows_removed", "rows_changed"]
-    return grid.join(out, ["job_id", "report"], "left").select(
+    return grid.join(changes, ["job_id", "report"], "left").select(
         "job_id", "report", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
 

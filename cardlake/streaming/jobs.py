@@ -9,10 +9,9 @@ Jobs run with ``trigger(availableNow=True)`` by default: each run takes
 every file landed since the last one and stops, which suits a schedule; a
 ``processing_time`` trigger keeps a job running instead.
 
-Where a result depends on more than the newest rows (a batch's reports, a
-card's sessions), the micro-batch only tells which keys changed and the job
-recomputes those keys from everything landed so far, never from a
-fragment.
+Where a result depends on more than the newest rows, a job either stores parts
+that can be merged when they are read (a card's sessions) or replaces just what
+the new rows can change (a batch's reports, the declines of a day).
 """
 
 from __future__ import annotations
@@ -58,11 +57,6 @@ JOB_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# Key buckets of the per-card stores; a micro-batch recomputes only the
-# buckets its rows fall in.
-BUCKETS = 64
-
-
 # ---------------------------------------------------------------------------
 # Sources
 
@@ -339,64 +333,70 @@ def dedupe_landing(stream: DataFrame, table: str, checkpoint: str, once: bool =
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _declared(df: DataFrame, **partitions: str) -> str:
+    """The schema of ``df`` as text, with partition columns added."""
+    fields = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name not in partitions]
+    return ", ".join(f"`{name}` {kind}" for name, kind in [*fields, *partitions.items()])
 
 
-def _keyed_recompute(
-    rows_of: Callable[[DataFrame], DataFrame],
-    compute: Callable[[DataFrame], DataFrame],
-    table: str,
-    key: str = "card_number",
-) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler that keeps ``compute`` current per key bucket.
+def decline_velocity(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Cards with more than three declines within any 24 hours (read with ``current_bursts``).
 
-    New rows are appended to a store partitioned by key bucket (as their
-    epoch); the buckets they touch are recomputed from the store and
-    replace their partitions of the result, so a late row reopens exactly
-    the keys it belongs to.
+    Declined times are stored by event day. A span that starts on one day ends
+    on the next, so new rows can only change the counts of their own day and of
+    the day before: these days' results are replaced, all others stay.
     """
-    store, result = f"{table}/_rows", f"{table}/current"
+    store, result = f"{table}/_declines", f"{table}/daily"
+    day = F.floor(F.col("us") / events.DAY_US)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        rows = rows_of(batch).withColumn("bucket", _bucket(key))
-        _epoch_write(rows, store, epoch, ("bucket",))
-        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-        if not touched:
+        times = events.declined_times(batch).withColumn("day", day)
+        _epoch_write(times, store, epoch, ("day",))
+        stored = batch.sparkSession.read.schema(_declared(times, day="bigint", epoch="bigint")).parquet(store)
+        new = {r.day for r in stored.where(F.col("epoch") == epoch).select("day").distinct().collect()}
+        if not new:
             return
-        kept = spark.read.parquet(store).where(F.col("bucket").isin(touched))
-        out = compute(kept.drop("epoch")).withColumn("bucket", _bucket(key))
+        changed = new | {d - 1 for d in new}
+        needed = changed | {d + 1 for d in new}
+        rows = stored.where(F.col("day").isin(sorted(needed))).groupBy("card_number", "us").agg(F.sum("m").alias("m"))
+        counts = events.burst_counts(rows).withColumn("day", day).where(F.col("day").isin(sorted(changed)))
         (
-            out.write.mode("overwrite")
+            events.busiest(counts, "day")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy("day")
             .parquet(result)
         )
 
-    return handle
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint, once)
 
 
-def _card_rows(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("card_number").isNotNull() & event_ts().isNotNull()).select(
-        "card_number", "txn_datetime", "txn_status", "txn_amount"
-    )
+def current_bursts(spark: SparkSession, table: str, min_declines: int = 4) -> DataFrame:
+    """Each flagged card's busiest 24 hours, from the daily results of ``decline_velocity``."""
+    daily = spark.read.schema("card_number string, n bigint, us bigint, day bigint").parquet(f"{table}/daily")
+    return events.flagged_cards(events.busiest(daily), min_declines)
 
 
-def decline_velocity(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Cards with more than three declines within any 24 hours, kept current per card."""
+def card_sessions(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Each card's activity sessions (read with ``current_sessions``).
 
-    def declined(batch: DataFrame) -> DataFrame:
-        return _card_rows(batch).where(is_status(DECLINED))
+    A trigger only joins its own rows into parts of sessions and appends these.
+    Reading merges the parts, so a late row reopens or links sessions without
+    any earlier row being read again.
+    """
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        _epoch_write(events.session_parts(batch), table, epoch)
 
-    handler = _keyed_recompute(declined, events.decline_bursts, table)
-    return _run(stream.writeStream.foreachBatch(handler), checkpoint, once)
+    return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
 
-def card_sessions(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Each card's activity sessions, kept current per card; late rows reopen sessions."""
-    handler = _keyed_recompute(_card_rows, events.card_sessions, table)
-    return _run(stream.writeStream.foreachBatch(handler), checkpoint, once)
+def current_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """All sessions so far, from the parts that ``card_sessions`` has stored."""
+    schema = (
+        "card_number string, start bigint, end bigint, txn_rows bigint, declined_rows bigint, cents bigint, epoch bigint"
+    )
+    return events.merged_sessions(spark.read.schema(schema).parquet(table).drop("epoch"))
 
 
 def incremental_reports(

@@ -1,12 +1,13 @@
 """Streaming jobs on made-up landed files: restarts, re-sent files and late files."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardlake.functions.labels import LANDED_FIELDS
-from cardlake.operators import quality, reports
+from cardlake.operators import events, quality, reports
 from cardlake.plans.batches import read_manifest, run_bundle
 from cardlake.session import work_path
 from cardlake.streaming import jobs
@@ -144,3 +145,95 @@ def test_reports_follow_landed_csv_batches(spark):
     batches.extract_batch(spark, pools, raw, f"{root}/log", "a1b2c", n=20)
     assert run() == {"01234": 57, "a1b2c": 20}
     assert run() == {"01234": 57, "a1b2c": 20}
+
+
+def test_card_company_totals(spark, landed):
+    root, waves = landed
+    _replay(spark, root, waves, jobs.card_company_totals)
+    got = {r[0]: tuple(r)[1:] for r in jobs.latest_snapshot(spark, f"{root}/out").collect()}
+    # Row 0 landed four times: twice in one file, once in batch B and once more in the re-sent file.
+    assert got["card_company-0"] == (4, 400.0, 0.0, 100.0)
+    assert got["card_company-6"] == (1, 0.0, 60000.0, 0.0)
+    assert len(got) == 12
+
+
+def test_hourly_volume(spark, landed):
+    root, waves = landed
+    _replay(spark, root, waves, jobs.hourly_volume)
+    got = sorted(jobs.latest_snapshot(spark, f"{root}/out").collect())
+    assert [(r.window_start.day, r.window_start.hour, r.window_end.hour) for r in got] == [(d, 10, 11) for d in (1, 2, 3)]
+    assert [tuple(r)[2:] for r in got] == [(8, 6, 600.0), (7, 5, 500.0), (7, 5, 500.0)]
+
+
+def test_landing_monitor(spark, landed):
+    root, waves = landed
+    _replay(spark, root, waves, jobs.landing_monitor)
+    got = {r.job_id: tuple(r)[1:] for r in jobs.latest_snapshot(spark, f"{root}/out/current").select(
+        "job_id", "files", "rows", "first_landed_at", "last_landed_at", "resend_files").collect()}
+    noon = {day: dt.datetime(2026, 3, day, 12) for day in (1, 2, 9)}
+    assert got == {"A": (4, 19, noon[1], noon[9], 1), "B": (1, 3, noon[2], noon[2], 0)}
+
+
+def test_job_status_with_late_and_repeated_changes(spark):
+    at = [dt.datetime(2026, 3, 1, 9, m) for m in range(4)]
+    # Made-up changes: the failure arrives before the registration, and one change arrives twice.
+    failed = ("j1", 12, at[1], "UPDATE", None, "FAILED", None, None, "no such folder")
+    waves = [
+        [failed],
+        [("j1", 11, at[0], "INSERT", "cards", "CREATED", "raw/j1", None, None), failed],
+        [("j1", 13, at[2], "UPDATE", None, "EXTRACTED", None, "out/j1", None), ("j2", 14, at[3], "INSERT", "x", "CREATED", "raw/j2", None, None)],
+    ]
+    root = work_path(spark, "test_status_stream", fresh=True)
+    seen = []
+    for wave in waves:
+        spark.createDataFrame(wave, jobs.JOB_LOG_SCHEMA).write.mode("append").parquet(f"{root}/feed")
+        jobs.job_status(jobs.change_stream(spark, f"{root}/feed"), f"{root}/out", f"{root}/ckpt").awaitTermination()
+        seen.append({r.job_id: (r.status, r.error_message) for r in jobs.latest_snapshot(spark, f"{root}/out").collect()})
+    assert seen == [
+        {"j1": ("FAILED", "no such folder")}, {"j1": ("FAILED", "no such folder")}, {"j1": ("EXTRACTED", None), "j2": ("CREATED", None)}
+    ]
+    row = jobs.latest_snapshot(spark, f"{root}/out").where("job_id = 'j1'").first()
+    assert (row.job_name, row.raw_path, row.processed_path, row.created_at, row.updated_at) == ("cards", "raw/j1", "out/j1", at[0], at[2])
+
+
+@pytest.fixture()
+def activity(spark):
+    """Made-up card activity over ten days, with ties and gaps near the limits, landing in random order."""
+    rng = random.Random(8)
+    rows, t = [], dt.datetime(2026, 3, 1, 23)
+    for i in range(400):
+        t += rng.choice([dt.timedelta(0), dt.timedelta(minutes=30), dt.timedelta(minutes=30, seconds=1), dt.timedelta(hours=2)])
+        values = {f: "x" for f in LANDED_FIELDS}
+        values |= {"card_number": f"c{i % 3 % 2}", "txn_datetime": f"{t}", "txn_status": rng.choice(["Declined", "Approved"]), "txn_amount": f"{i}.25"}
+        rows.append((f"f{i % 4}", dt.datetime(2026, 4, 1 + i % 4), *[values[f] for f in LANDED_FIELDS], "A"))
+    late, rest = rows[200:201], rows[:200] + rows[201:]
+    rng.shuffle(rest)
+    return work_path(spark, "test_activity", fresh=True), [rest[:150], rest[150:], late]
+
+
+def test_sessions_join_across_arrivals(spark, activity):
+    root, waves = activity
+    _replay(spark, root, waves, jobs.card_sessions)
+    want = events.card_sessions(_all_rows(spark, root))
+    got = jobs.current_sessions(spark, f"{root}/out")
+    assert got.columns == want.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_late_decline_changes_two_days_only(spark, activity):
+    root, waves = activity
+    daily = f"{root}/out/daily"
+    _replay(spark, root, waves[:2], jobs.decline_velocity)
+
+    def files():
+        return {(r.day, r.f) for r in spark.read.parquet(daily).select("day", F.input_file_name().alias("f")).collect()}
+
+    before = files()
+    status = LANDED_FIELDS.index("txn_status") + 2
+    late = [(*r[:status], "Declined", *r[status + 1 :]) for r in waves[2]]
+    _land(spark, root, late)
+    jobs.decline_velocity(jobs.landed_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt").awaitTermination()
+    changed = {day for day, _ in files() ^ before}
+    assert 1 <= len(changed) <= 2 < len({day for day, _ in before})
+    want = events.decline_bursts(_all_rows(spark, root))
+    assert want.count() == 2
+    assert sorted(map(tuple, jobs.current_bursts(spark, f"{root}/out").collect())) == sorted(map(tuple, want.collect()))
