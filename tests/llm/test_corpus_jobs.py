@@ -150,6 +150,20 @@ def test_main_text_drops_what_surrounds_it(spark):
     assert found == {0: "A & B One two three", 1: ""} | {i: f"only page {i} says this" for i in range(2, 7)}
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<html><head><title>T</title><body><article>Head left open</article>", "Head left open"),
+        ("<div class='site-header'>Site</div><article><div class='entry-header'><h1>Title</h1></div>Text</article>", "Title Text"),
+        ("<article><p class='ad'>Buy<p>Text<ul><li class='share'>Send<li>Item</ul></article>", "Text Item"),
+        ("<article>1 &lt; 2 &#233;<script>var a = '<p>no</p>'</script><!-- no --></article>", "1 < 2 é"),
+        ("<article>never closed <b>at all", "never closed at all"),
+    ],
+)
+def test_untidy_pages(html, text):
+    assert " ".join(t for zone, t in main_text.blocks_of(html) if zone == "article") == text
+
+
 def test_held_out_texts_get_their_language(spark):
     rng = random.Random(3)
     sounds = {"en": ["th", "er", "ing"], "de": ["sch", "ung", "ei"], "fr": ["eau", "oi", "ch"], "es": ["cion", "ado", "ue"]}
@@ -162,8 +176,46 @@ def test_held_out_texts_get_their_language(spark):
     assert all(r["row"]["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in language.predict(new, language.train(known)).collect())
 
 
-@pytest.mark.parametrize(
-    "job", [quality.keep_good, lines.clean_lines, near_duplicates.one_of_each, mixing.training_order, repeated_bytes.without_repeats, personal_data.personal_data]
-)
-def test_empty_tables_give_empty_results(docs, job):
-    assert job(docs.limit(0)).count() == 0
+PIECES = {"▁": -3.0, "a": -2.0, "▁a": -2.2}
+
+
+def leak_free(docs):
+    item = docs.sparkSession.createDataFrame([(1, "a made up question that is in none of these documents")], "item_id int, text string")
+    return benchmark_leaks.without_leaks(docs, item)
+
+
+def as_pages(docs):
+    return main_text.main_text(docs.selectExpr("doc_id page_id", "source url", "text html", "row", "line"))
+
+
+# Each job with whether it gives one row for every input row.
+JOBS = {
+    "quality": (quality.keep_good, False),
+    "quality verdicts": (lambda docs: quality.judge(quality.with_counts(docs)), True),
+    "lines": (lines.clean_lines, True),
+    "near duplicates": (near_duplicates.near_duplicates, True),
+    "one of each": (near_duplicates.one_of_each, False),
+    "leaks": (leak_free, True),
+    "mix": (mixing.training_order, False),
+    "language": (lambda docs: language.predict(docs, language.train(docs)), True),
+    "main text": (as_pages, True),
+    "tokens": (lambda docs: token_counts.with_token_counts(docs, PIECES), True),
+    "repeated bytes": (repeated_bytes.without_repeats, True),
+    "personal data": (personal_data.personal_data, True),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_give_empty_results(docs, name):
+    assert JOBS[name][0](docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_odd_rows(spark, docs, name):
+    """Rows of nulls, repeated rows, one id for two texts, very long words, lines and runs of symbols."""
+    texts = ["x" * 300_000, "a b\n" * 60_000, "@" * 50_000 + "1." * 50_000, "<p>" * 3_000, "\u00a0\u2028é\U0001f600 " * 99, "same words " * 30]
+    odd = [(i % 5, t, "en", "s", None, 1, 2, 3) for i, t in enumerate(texts)] + [(7, "twice " * 70, None, None, None, None, None, None)] * 2
+    table = docs.union(spark.createDataFrame([*odd, (None,) * 8, (None, "no id " * 60, *(None,) * 6)], docs.schema))
+    job, every_row = JOBS[name]
+    found = job(table).collect()
+    assert len(found) == table.count() if every_row else found is not None
