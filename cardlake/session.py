@@ -42,9 +42,9 @@ def build_session(app_name: str = "cardlake", master: str | None = None, **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to Spark's own checkpoint folder, then to a folder under the
-    session's warehouse directory (``spark.sql.warehouse.dir``, shared
-    storage on a cluster). Never a machine-local temporary folder.
+    Falls back to Spark's own checkpoint folder. Where neither is set, a
+    session on one machine works under its warehouse directory; on a cluster
+    that directory may not be shared, so the job stops instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -54,7 +54,7 @@ def shared_dir(spark: SparkSession) -> str:
             path = None
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = os.path.join(warehouse, "_cardlake_work")
     return path
