@@ -118,10 +118,10 @@ def burst_counts(times: DataFrame, span_us: int = DAY_US, bucket_us: int = HOUR_
     )
 
 
-def busiest(counts: DataFrame, *by: str) -> DataFrame:
-    """The largest ``n`` per card (and the columns ``by``), with the first time ``us`` that reaches it."""
+def busiest(counts: DataFrame) -> DataFrame:
+    """The largest ``n`` per card, with the first time ``us`` that reaches it."""
     first_of_largest = F.min_by("us", F.struct((-F.col("n")).alias("k"), F.col("us").alias("t")))
-    return counts.groupBy("card_number", *by).agg(F.max("n").alias("n"), first_of_largest.alias("us"))
+    return counts.groupBy("card_number").agg(F.max("n").alias("n"), first_of_largest.alias("us"))
 
 
 def flagged_cards(largest: DataFrame, min_declines: int = 4) -> DataFrame:

@@ -11,7 +11,7 @@ every file landed since the last one and stops, which suits a schedule; a
 
 Where a result depends on more than the newest rows, a job either stores parts
 that can be merged when they are read (a card's sessions) or replaces just what
-the new rows can change (a batch's reports, the declines of a day).
+the new rows can change (a batch's reports, the declines around them).
 """
 
 from __future__ import annotations
@@ -333,48 +333,42 @@ def dedupe_landing(stream: DataFrame, table: str, checkpoint: str, once: bool =
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
 
-def _declared(df: DataFrame, **partitions: str) -> str:
-    """The schema of ``df`` as text, with partition columns added."""
-    fields = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name not in partitions]
-    return ", ".join(f"`{name}` {kind}" for name, kind in [*fields, *partitions.items()])
-
-
 def decline_velocity(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Cards with more than three declines within any 24 hours (read with ``current_bursts``).
 
-    Declined times are stored by event day. A span that starts on one day ends
-    on the next, so new rows can only change the counts of their own day and of
-    the day before: these days' results are replaced, all others stay.
+    A declined row can only change the counts of its card on its own day and on
+    the day before. So a trigger counts again just the cards and days around its
+    new rows and appends each such card's largest count. Counts only grow: a
+    card's current result is the largest of all that were appended.
     """
-    store, result = f"{table}/_declines", f"{table}/daily"
+    store, result = f"{table}/_declines", f"{table}/largest"
     day = F.floor(F.col("us") / events.DAY_US)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        times = events.declined_times(batch).withColumn("day", day)
-        _epoch_write(times, store, epoch, ("day",))
-        stored = batch.sparkSession.read.schema(_declared(times, day="bigint", epoch="bigint")).parquet(store)
-        new = {r.day for r in stored.where(F.col("epoch") == epoch).select("day").distinct().collect()}
-        if not new:
+        # In order of time, so that a later scan can skip what is far from its new rows.
+        _epoch_write(events.declined_times(batch).sortWithinPartitions("us"), store, epoch)
+        stored = batch.sparkSession.read.schema("card_number string, us bigint, m bigint, epoch bigint").parquet(store)
+        new = stored.where(F.col("epoch") == epoch)
+        first, last = new.agg(F.min("us"), F.max("us")).first()
+        if first is None:
             return
-        changed = new | {d - 1 for d in new}
-        needed = changed | {d + 1 for d in new}
-        rows = stored.where(F.col("day").isin(sorted(needed))).groupBy("card_number", "us").agg(F.sum("m").alias("m"))
-        counts = events.burst_counts(rows).withColumn("day", day).where(F.col("day").isin(sorted(changed)))
-        (
-            events.busiest(counts, "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(result)
+        around = new.select("card_number", F.explode(F.array(day - 1, day, day + 1)).alias("day")).distinct()
+        rows = (
+            stored.where(F.col("us").between(first - 2 * events.DAY_US, last + 2 * events.DAY_US))
+            .withColumn("day", day)
+            .join(around, ["card_number", "day"], "left_semi")
+            .groupBy("card_number", "us")
+            .agg(F.sum("m").alias("m"))
         )
+        _epoch_write(events.busiest(events.burst_counts(rows)), result, epoch)
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, once)
 
 
 def current_bursts(spark: SparkSession, table: str, min_declines: int = 4) -> DataFrame:
-    """Each flagged card's busiest 24 hours, from the daily results of ``decline_velocity``."""
-    daily = spark.read.schema("card_number string, n bigint, us bigint, day bigint").parquet(f"{table}/daily")
-    return events.flagged_cards(events.busiest(daily), min_declines)
+    """Each flagged card's busiest 24 hours so far, from the counts that ``decline_velocity`` has stored."""
+    largest = spark.read.schema("card_number string, n bigint, us bigint, epoch bigint").parquet(f"{table}/largest")
+    return events.flagged_cards(events.busiest(largest), min_declines)
 
 
 def card_sessions(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:

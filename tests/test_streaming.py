@@ -219,21 +219,13 @@ def test_sessions_join_across_arrivals(spark, activity):
     assert got.columns == want.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_late_decline_changes_two_days_only(spark, activity):
+def test_late_decline_counts_only_its_own_card_again(spark, activity):
     root, waves = activity
-    daily = f"{root}/out/daily"
-    _replay(spark, root, waves[:2], jobs.decline_velocity)
-
-    def files():
-        return {(r.day, r.f) for r in spark.read.parquet(daily).select("day", F.input_file_name().alias("f")).collect()}
-
-    before = files()
     status = LANDED_FIELDS.index("txn_status") + 2
     late = [(*r[:status], "Declined", *r[status + 1 :]) for r in waves[2]]
-    _land(spark, root, late)
-    jobs.decline_velocity(jobs.landed_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt").awaitTermination()
-    changed = {day for day, _ in files() ^ before}
-    assert 1 <= len(changed) <= 2 < len({day for day, _ in before})
+    _replay(spark, root, [*waves[:2], late], jobs.decline_velocity)
+    counted = spark.read.parquet(f"{root}/out/largest").groupBy("epoch").count().orderBy("epoch").collect()
+    assert [r["count"] for r in counted] == [2, 2, 1]
     want = events.decline_bursts(_all_rows(spark, root))
     assert want.count() == 2
     assert sorted(map(tuple, jobs.current_bursts(spark, f"{root}/out").collect())) == sorted(map(tuple, want.collect()))
