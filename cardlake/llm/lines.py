@@ -16,16 +16,15 @@ from cardlake.llm.text import pack, read_table
 from cardlake.session import ensure_checkpoint_dir
 
 MIN_SITES = 5
-MIN_WORDS = 4  # shorter lines are as likely to be a coincidence as boilerplate
 SKETCH_BITS = 10
 # Three standard errors of a sketch of 2 ** 10 registers.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line without its outer white space; null for lines under MIN_WORDS words."""
-    long_enough = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")) >= MIN_WORDS
-    return F.when(long_enough, F.xxhash64(F.trim(line, F.lit(" \t\r\f\x0b"))))
+    """Hash of a line without its outer white space; null for blank lines, which only space a text out."""
+    trimmed = F.trim(line, F.lit(" \t\r\f\x0b"))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:

@@ -115,6 +115,14 @@ def test_shared_lines_stay_in_one_document(spark):
     assert len(found) == 10 and all(f"number {r['doc_id']} " in r["text"] for r in found if r["text"])
 
 
+def test_short_shared_lines_go_and_blank_lines_stay(spark):
+    rows = [(i, f"own text {i}\n\n All rights reserved.\nMenu", f"s{i}") for i in range(5)]
+    rows += [(5 + i, f"own text {5 + i}\nOnly here", f"s{i}") for i in range(4)]
+    found = lines.clean_lines(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    expected = {0: rows[0][1]} | {i: f"own text {i}\n" for i in range(1, 5)} | {i: t for i, t, _ in rows[5:]}
+    assert {r["doc_id"]: r["text"] for r in found} == expected
+
+
 def test_tokens_equal_the_best_split():
     pieces = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.2, "ba": -2.6, "bab": -9.0}
 
