@@ -166,12 +166,26 @@ def test_main_text_drops_what_surrounds_it(spark):
         ("<article><p class='ad'>Buy<p>Text<ul><li class='share'>Send<li>Item</ul></article>", "Text Item"),
         ("<article>1 &lt; 2 &#233;<script>var a = '<p>no</p>'</script><!-- no --></article>", "1 < 2 é"),
         ("<article>never closed <b>at all", "never closed at all"),
+        ("<body class='has-sidebar'><nav>Home</nav><article>Text</article><div class='sidebar'>More</div>", "Text"),
+        ("<body class='no-sidebar nav-closed comments-open'><article>Text</article><div id='comments'><article>Me too</article></div>", "Text"),
+        ("<body><form id='page'><nav>Home</nav><article>Text<form>Reply</form></article><footer>End</footer></form>", "Text"),
+        ("<div class='comments-open'><article>Text</article></div><div class='related'><article>Other page</article></div>", "Text"),
+        ("<div class='sidebar-right'><article>Long enough text</article><div class='sidebar'>More</div></div>", "Long enough text"),
+        ("<div class='menu'><main class='with-menu'>Text</main></div>", "Text"),
+        ("<p>A post<div class='comments'><article>A comment longer than the post</article></div>", ""),
     ],
 )
 def test_untidy_pages(html, text):
     assert " ".join(t for zone, t in main_text.blocks_of(html) if zone == "article") == text
 
 
+def test_a_form_around_the_whole_page_leaves_its_text_open():
+    html = "<body><form class='nav-open'><nav>Home</nav><div>The words of this page</div><div class='share'>Send</div></form>"
+    assert main_text.blocks_of(html) == [("around", "Home"), ("open", "The words of this page"), ("around", "Send")]
+    search = "<form>Search</form><div>The words of this page</div>"
+    assert main_text.blocks_of(search) == [("around", "Search"), ("open", "The words of this page")]
+
+
 def test_held_out_texts_get_their_language(spark):
     rng = random.Random(3)
     sounds = {"en": ["th", "er", "ing"], "de": ["sch", "ung", "ei"], "fr": ["eau", "oi", "ch"], "es": ["cion", "ado", "ue"]}
