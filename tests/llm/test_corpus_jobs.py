@@ -158,6 +158,19 @@ def test_main_text_drops_what_surrounds_it(spark):
     assert found == {0: "A & B One two three", 1: ""} | {i: f"only page {i} says this" for i in range(2, 7)}
 
 
+def test_only_long_and_common_repeats_leave_open_text(spark):
+    """A phrase inside sentences stays, as does a block on few of a host's pages; long runs and common blocks go."""
+    notice = " ".join(f"notice{k}" for k in range(30))
+    own = "page {0} says that at the end of the day all is well {0}"
+    texts = {i: own.format(i) for i in range(25)}
+    html = {i: f"<div>{t} {notice}</div><div>this footer is on every page</div>" for i, t in texts.items()}
+    for i in range(4):
+        html[i] += "<div>four pages quote this sentence</div>"
+        texts[i] += " four pages quote this sentence"
+    pages = spark.createDataFrame([(i, "http://h/", h) for i, h in html.items()], "page_id int, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_text.main_text(pages).collect()} == texts
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
