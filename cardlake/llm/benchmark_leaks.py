@@ -1,7 +1,8 @@
 """Benchmark passages that occur in documents, exactly or with small edits.
 
-An item of n characters may differ in up to n / 20 places. Cut into one piece
-more than that, at least one piece must occur unchanged. An Aho-Corasick
+An item of n characters may differ in up to n / 20 places; a short one must occur
+unchanged, as whole words. Cut into one piece more than that, at least one piece
+must occur unchanged. An Aho-Corasick
 automaton finds all pieces in one pass over a text; around each hit, Myers'
 bit-parallel algorithm works out the true edit distance.
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from cardlake.llm.text import pack, read_table
 
 CHARS_PER_EDIT = 20
-MIN_CHARS = 40  # a shorter item says nothing about where a text comes from
+EXACT_CHARS = 40  # with an edit, a shorter item could be another sentence
 BLOCK_CHARS = 2_000_000
 
 
@@ -31,9 +32,19 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def error_budget(item: str) -> int:
+    """Number of places in which a text may differ from the item."""
+    return len(item) // CHARS_PER_EDIT if len(item) >= EXACT_CHARS else 0
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of text[start:end]."""
+    return not any(0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum() for i in (start, end))
+
+
 def pieces(item: str) -> list[tuple[int, str]]:
     """The item cut into error budget + 1 pieces of near-equal length, with their offsets."""
-    n = len(item) // CHARS_PER_EDIT + 1
+    n = error_budget(item) + 1
     cuts = [len(item) * i // n for i in range(n + 1)]
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
@@ -80,12 +91,16 @@ class Matcher:
         for end, (length, places) in self.automaton.iter(text):
             for k, offset in places:
                 item = self.items[k]
-                budget = len(item) // CHARS_PER_EDIT
+                budget = error_budget(item)
                 start = end + 1 - length - offset
                 # Hits of one occurrence lie within a budget of each other: one look is enough.
                 if best.get(k) == 0 or start in tried.setdefault(k, set()):
                     continue
                 tried[k].add(start)
+                if budget == 0:
+                    if whole_words(text, start, end + 1):
+                        best[k] = 0
+                    continue
                 window = text[max(0, start - budget) : start + len(item) + budget]
                 distance = edit_distance(item, window)
                 if distance <= budget:
@@ -98,7 +113,7 @@ def blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[int]]]]:
     text = F.array_join(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != ""), " ")
     items = (
         benchmark.select("item_id", text.alias("text"))
-        .where((F.length("text") >= MIN_CHARS) & F.col("item_id").isNotNull())
+        .where((F.col("text") != "") & F.col("item_id").isNotNull())
         .groupBy("text")
         .agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
     )
@@ -106,7 +121,9 @@ def blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[int]]]]:
     n = math.ceil(chars / BLOCK_CHARS)
     for k in range(n):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).orderBy("text").collect()
-        yield [(plain(r["text"]), r["ids"]) for r in rows]
+        block = [(item, r["ids"]) for r in rows if (item := plain(r["text"]))]
+        if block:
+            yield block
 
 
 def leaks(items: list[str], text: Column) -> Column:
@@ -124,8 +141,8 @@ def leaks(items: list[str], text: Column) -> Column:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``distance`` of every benchmark item in every document.
 
-    Case and white space don't count. Null or empty texts match nothing, nor do items without an id or
-    under MIN_CHARS characters; items with the same text are all listed.
+    Case and white space don't count. Null or empty texts match nothing, nor do items without an id;
+    items with the same text are all listed.
     """
     spark = docs.sparkSession
     out = spark.createDataFrame([], "doc_id bigint, item_id bigint, distance int")

@@ -107,6 +107,15 @@ def test_leaks_survive_small_edits(spark, docs):
     assert [tuple(r) for r in found] == [(900, 1, 1)]
 
 
+def test_short_items_are_found_unchanged_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who is Zed?"), (2, "art is long"), (3, "\u00a0")], "item_id bigint, text string")
+    texts = ["Q: who  is zed? A: nobody", "who is zen?", "Part is long", "(Art is long)", "art is longer. Art is long", "\u00a0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = benchmark_leaks.benchmark_matches(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0), (3, 2, 0), (4, 2, 0)]
+    assert [r["doc_id"] for r in benchmark_leaks.without_leaks(docs, benchmark).collect()] == [1, 2, 5]
+
+
 def test_shared_lines_stay_in_one_document(spark):
     note = "this made up notice is on every site"
     rows = [(i, f"own text number {i} of this site\n{note}", f"s{i}") for i in range(9)] + [(9, None, None)]
