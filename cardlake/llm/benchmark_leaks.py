@@ -6,8 +6,9 @@ must occur unchanged. An Aho-Corasick
 automaton finds all pieces in one pass over a text; around each hit, Myers'
 bit-parallel algorithm works out the true edit distance.
 
-Documents are never shuffled. Benchmark items go to the tasks in blocks of
-bounded size, one scan of the documents per block.
+Benchmark items go to the tasks in blocks of bounded size, one scan of the
+documents per block. Each block's matches are stored before the next block is
+collected, so the driver holds one block at a time, however large the benchmark.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.text import pack, read_table
+from cardlake.session import work_path
 
 CHARS_PER_EDIT = 20
 EXACT_CHARS = 40  # with an edit, a shorter item could be another sentence
@@ -108,8 +110,8 @@ class Matcher:
         return sorted(best.items())
 
 
-def blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[int]]]]:
-    """Distinct item texts with their ids, in blocks of about BLOCK_CHARS characters."""
+def blocks(benchmark: DataFrame) -> Iterator[DataFrame]:
+    """Distinct item texts (``text``) with their ``ids``, in blocks of about BLOCK_CHARS characters."""
     text = F.array_join(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != ""), " ")
     items = (
         benchmark.select("item_id", text.alias("text"))
@@ -120,10 +122,7 @@ def blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[int]]]]:
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = math.ceil(chars / BLOCK_CHARS)
     for k in range(n):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).orderBy("text").collect()
-        block = [(item, r["ids"]) for r in rows if (item := plain(r["text"]))]
-        if block:
-            yield block
+        yield items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).orderBy("text")
 
 
 def leaks(items: list[str], text: Column) -> Column:
@@ -138,29 +137,44 @@ def leaks(items: list[str], text: Column) -> Column:
     return find(text)
 
 
+def store_block(texts: DataFrame, items: DataFrame, path: str) -> None:
+    """Adds ``key``, ``item_id`` and ``distance`` of one block's items in ``texts`` (``key``, ``text``) to a table."""
+    block = [(item, r["ids"]) for r in items.collect() if (item := plain(r["text"]))]
+    if not block:
+        return
+    ids = F.array(*[F.array(*map(F.lit, i)) for _, i in block])
+    found = texts.select("key", F.explode(leaks([t for t, _ in block], F.col("text"))).alias("hit"))
+    item_id = F.explode(F.get(ids, "hit.item").cast("array<bigint>")).alias("item_id")
+    matches = found.select("key", item_id, "hit.distance")
+    matches.write.mode("append").parquet(path)
+
+
+def stored_matches(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``key``, ``item_id`` and ``distance`` of all items, stored in a new folder of the shared folder."""
+    spark = texts.sparkSession
+    path = work_path(spark, "benchmark_matches", fresh=True)
+    none = texts.limit(0).select("key", F.lit(0).cast("bigint").alias("item_id"), F.lit(0).alias("distance"))
+    none.write.parquet(path)
+    for items in blocks(benchmark):
+        store_block(texts, items, path)
+    return spark.read.schema(none.schema).parquet(path)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``distance`` of every benchmark item in every document.
 
     Case and white space don't count. Null or empty texts match nothing, nor do items without an id;
     items with the same text are all listed.
     """
-    spark = docs.sparkSession
-    out = spark.createDataFrame([], "doc_id bigint, item_id bigint, distance int")
-    for block in blocks(benchmark):
-        ids = F.array(*[F.array(*map(F.lit, i)) for _, i in block])
-        found = docs.select("doc_id", F.explode(leaks([t for t, _ in block], F.col("text"))).alias("hit"))
-        out = out.unionByName(
-            found.select("doc_id", F.explode(F.get(ids, "hit.item")).alias("item_id"), "hit.distance")
-        )
-    return out
+    texts = docs.select(F.col("doc_id").alias("key"), "text")
+    return stored_matches(texts, benchmark).withColumnRenamed("key", "doc_id")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The input rows whose text holds no benchmark item."""
-    for block in blocks(benchmark):
-        found = docs.select(pack(docs).alias("row"), leaks([t for t, _ in block], F.col("text")).alias("hits"))
-        docs = found.where(F.size("hits") == 0).select("row.*")
-    return docs
+    key = F.sha2(F.col("text").cast("binary"), 256).alias("key")
+    leaked = stored_matches(docs.select(key, "text"), benchmark).select("key").distinct()
+    return docs.select(pack(docs).alias("row"), key).join(leaked, "key", "left_anti").select("row.*")
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,6 +116,17 @@ def test_short_items_are_found_unchanged_as_whole_words(spark):
     assert [r["doc_id"] for r in benchmark_leaks.without_leaks(docs, benchmark).collect()] == [1, 2, 5]
 
 
+def test_items_of_many_blocks_do_not_pile_up_in_the_plan(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "BLOCK_CHARS", 100)
+    items = [f"made up question {i} about the number {i * i}?" for i in range(12)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    docs = spark.createDataFrame([*enumerate(items), (50, "no leak"), (51, None)], "doc_id bigint, text string")
+    found, clean = benchmark_leaks.benchmark_matches(docs, benchmark), benchmark_leaks.without_leaks(docs, benchmark)
+    assert not any("find(" in table._jdf.queryExecution().toString() for table in (found, clean))
+    assert {tuple(r) for r in found.collect()} >= {(i, i, 0) for i in range(12)}
+    assert sorted(r["doc_id"] for r in clean.collect()) == [50, 51]
+
+
 def test_shared_lines_stay_in_one_document(spark):
     note = "this made up notice is on every site"
     rows = [(i, f"own text number {i} of this site\n{note}", f"s{i}") for i in range(9)] + [(9, None, None)]
