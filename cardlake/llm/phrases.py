@@ -12,8 +12,9 @@ longer passage, such as a licence line. These are joined, to show where a phrase
 
 from __future__ import annotations
 
+import itertools
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,12 @@ TO_PIECES = bytes.maketrans(
     string.ascii_lowercase.encode() + END * 10 + b" ",
 )
 
-EDGES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
+EDGES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+
+# The commonest words of some documents travel as two signs each. Which ones these are
+# changes the size of what is sent, never the result.
+CODES = ["".join(pair) for pair in itertools.product(map(chr, range(33, 127)), repeat=2)]
+CODE_DOCUMENTS = 2000
 
 
 def _joined(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,12 +60,25 @@ def _joined(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return pair, firsts[pairs // len(seconds)], seconds[pairs % len(seconds)]
 
 
-def _edges(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+def common_words(texts: DataFrame) -> dict[str, str]:
+    """The commonest words of a few documents, each with its code."""
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = texts.limit(CODE_DOCUMENTS).select(F.explode(F.split(lowered, r"[.,;:!?\s]+")).alias("word"))
+    most = words.where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(len(CODES)).collect()
+    return {row["word"]: code for row, code in zip(most, CODES, strict=False)}
+
+
+def coded(word: str, codes: dict[str, str]) -> str:
+    """A word's code, or the word itself, marked by a tab if it is as short as a code."""
+    return codes.get(word) or (word if len(word) > 2 else "\t" + word)
+
+
+def _edges(lang: str, texts: list[bytes], codes: dict[str, str]) -> pa.RecordBatch:
     """The edges that start at each word of the texts, with their counts."""
     tokens = END.join(texts).translate(TO_PIECES).replace(END, b" \xff ").split()
     tokens += [END] * LONGEST
-    coded = pa.array(tokens, pa.binary()).dictionary_encode()
-    ids, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+    numbered = pa.array(tokens, pa.binary()).dictionary_encode()
+    ids, words = numbered.indices.to_numpy().astype(np.int64), numbered.dictionary
     end = pc.index(words, END).as_py()
     steps = [ids[: 1 - LONGEST]]
     for k in range(1, LONGEST):
@@ -69,30 +88,31 @@ def _edges(lang: str, texts: list[bytes]) -> pa.RecordBatch:
     size = np.int64(len(words))
     edge, first, second = _joined(steps[0] * size + steps[1], steps[2] * size + steps[3])
     steps = [first // size, first % size, second // size, second % size]
-    words = pc.if_else(pc.equal(words, END), pa.scalar(None, pa.binary()), words).cast(pa.string())
-    phrases = pc.binary_join_element_wise(*[words.take(pa.array(s)) for s in steps], " ", null_handling="skip")
-    length = sum((s != end).astype(np.int32) for s in steps)
-    counts = np.bincount(edge, minlength=len(first))
+    names = pa.array([None if w == END else coded(w.decode(), codes) for w in words.to_pylist()], pa.string())
+    phrases = pc.binary_join_element_wise(*[names.take(pa.array(s)) for s in steps], " ", null_handling="skip")
     langs = pa.array([lang]).take(pa.array(np.zeros(len(first), np.int32)))
-    return pa.RecordBatch.from_arrays([langs, phrases, pa.array(length, pa.int32()), pa.array(counts, pa.int64())], schema=EDGES)
+    return pa.RecordBatch.from_arrays([langs, phrases, pa.array(np.bincount(edge, minlength=len(first)))], schema=EDGES)
 
 
-def _count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting: dict[str, list[bytes]] = {}
-    size: dict[str, int] = {}
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
-            waiting.setdefault(lang, []).append(text.as_py())
-            size[lang] = size.get(lang, 0) + len(waiting[lang][-1])
-            if size[lang] >= CHUNK_BYTES:
-                yield _edges(lang, waiting.pop(lang))
-                del size[lang]
-    for lang, texts in waiting.items():
-        yield _edges(lang, texts)
+def _count_edges(codes: dict[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[bytes]] = {}
+        size: dict[str, int] = {}
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
+                waiting.setdefault(lang, []).append(text.as_py())
+                size[lang] = size.get(lang, 0) + len(waiting[lang][-1])
+                if size[lang] >= CHUNK_BYTES:
+                    yield _edges(lang, waiting.pop(lang), codes)
+                    del size[lang]
+        for lang, texts in waiting.items():
+            yield _edges(lang, texts, codes)
 
+    return count
 
-def _beginning(words: int, phrase: str | Column = "phrase") -> Column:
-    return F.substring_index(phrase, " ", words)
+
+def _beginning(words: int) -> Column:
+    return F.substring_index("phrase", " ", words)
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -102,23 +122,28 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     Null texts are empty; a null language is ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text").where(F.length("text") > 0)
-    edges = texts.mapInArrow(_count_edges, "lang string, phrase string, words int, n bigint")
+    codes = common_words(texts)
+    meaning = {code: word for word, code in codes.items()}
+
+    @F.pandas_udf("string")
+    def spelled(phrases: pd.Series) -> pd.Series:
+        return phrases.map(lambda p: " ".join(meaning.get(w) or w.removeprefix("\t") for w in p.split(" ")))
+
+    edges = texts.mapInArrow(_count_edges(codes), "lang string, phrase string, n bigint")
     # Edges of one node meet in one task, so that the node's flow needs no second shuffle.
-    edges = edges.withColumn("node", _beginning(LONGEST - 1)).repartition("lang", "node")
-    counts = edges.groupBy("lang", "node", "phrase", "words").agg(F.sum("n").alias("n"))
-    found = []
-    for words in range(LONGEST, -1, -1):
-        enough = (F.col("words") == words) & (F.col("n") >= (min_count if words else 0))
-        found.append(counts.where(enough).select("lang", "phrase", "words", "n"))
-        shorter = F.col("node") if words == LONGEST else _beginning(words - 1)
-        counts = (
-            counts.groupBy("lang", shorter.alias("phrase"))
-            .agg(F.least(F.max("words"), F.lit(words - 1)).alias("words"), F.sum("n").alias("n"))
-        )
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+    node = _beginning(LONGEST - 1)
+    counts = edges.repartition("lang", node).withColumn("node", node).groupBy("lang", "node", "phrase").agg(F.sum("n").alias("n"))
+    enough = F.col("n") >= min_count
+    found = counts.where(enough).select("lang", "phrase", "n")
+    for words in range(LONGEST - 1, 0, -1):
+        shorter = F.col("node") if words == LONGEST - 1 else _beginning(words)
+        counts = counts.groupBy("lang", shorter.alias("phrase")).agg(F.sum("n").alias("n"))
+        found = found.unionByName(counts.where(enough))
+    # Phrases at the end of a piece are among the longer ones too, with a part of their count.
+    whole = found.groupBy("lang", "phrase").agg(F.max("n").alias("n")).select("lang", spelled("phrase").alias("phrase"), "n")
+    every_word = counts.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit("").alias("phrase"), "n")
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return whole.unionByName(every_word).select("lang", "phrase", words.alias("words"), "n")
 
 
 def passages(counts: DataFrame) -> DataFrame:

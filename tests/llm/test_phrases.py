@@ -43,6 +43,8 @@ def expected(docs, min_count, top):
 @pytest.mark.parametrize(("chunk", "top"), [(8_000_000, 10_000), (100, 7)])
 def test_collocations_equal_plain_counts(spark, monkeypatch, chunk, top):
     monkeypatch.setattr(phrases, "CHUNK_BYTES", chunk)
+    # Some words have codes and others not, even short ones.
+    monkeypatch.setattr(phrases, "CODES", ["do", "a!", "re", "cc"])
     rng = random.Random(4)
     line = "Permission is hereby GRANTED to any person who reads this line"
     docs = [(None, None), ("en", ""), ("en", " .,\n"), ("de", "Ein Wort"), (None, "a b c a b c a b c a b c")]
