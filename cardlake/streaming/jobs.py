@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +28,10 @@ from cardlake.functions import money
 from cardlake.functions import sqlparts as _S
 from cardlake.functions.labels import APPROVED, DECLINED, LANDED_FIELDS, is_status
 from cardlake.functions.parse import cents, event_date, event_ts, hour_start
-from cardlake.operators import events, joblog, quality, reports
+from cardlake.operators import conform, events, joblog, quality, reports
 from cardlake.plans import batches
 from cardlake.sources import landing
+from cardlake.sources.spec import Field
 
 # No landed file is too old to be read; the option has no "unlimited".
 MAX_FILE_AGE = "36500000d"
@@ -298,6 +300,20 @@ def landing_monitor(stream: DataFrame, table: str, checkpoint: str, once: bool =
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
 
+def _not_passed_on(lines: DataFrame, table: str, epoch: int) -> DataFrame:
+    """Without lines that earlier epochs stored in ``table`` for the same batches."""
+    jobs = [r.job_id for r in lines.select("job_id").distinct().collect()]
+    try:
+        stored = lines.sparkSession.read.schema(DEDUPED_SCHEMA).parquet(table)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return lines
+    seen = stored.where(F.col("job_id").isin(jobs) & (F.col("epoch") < epoch)).select(*quality.LINE)
+    same = [lines[c].eqNullSafe(seen[c]) for c in quality.LINE]
+    return lines.join(seen, same, "left_anti")
+
+
 def dedupe_landing(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Pass each landed line on once, with its first landing time.
 
@@ -306,33 +322,50 @@ def dedupe_landing(stream: DataFrame, table: str, checkpoint: str, once: bool =
     by a NULL-safe anti-join against the earlier epochs of those batches
     (partition-pruned by ``job_id``).
     """
-    line = quality.LINE
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        lines = batch.groupBy(*line).agg(F.min("landed_at").alias("first_landed_at"))
-        jobs = [r.job_id for r in lines.select("job_id").distinct().collect()]
-        fresh = lines
-        try:
-            seen = (
-                spark.read.schema(DEDUPED_SCHEMA)
-                .parquet(table)
-                .where(F.col("job_id").isin(jobs) & (F.col("epoch") < epoch))
-                .select(*line)
-            )
-            cond = None
-            for c in line:
-                term = lines[c].eqNullSafe(seen[c])
-                cond = term if cond is None else cond & term
-            fresh = lines.join(seen, cond, "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        _epoch_write(fresh, table, epoch, ("job_id",))
+        lines = batch.groupBy(*quality.LINE).agg(F.min("landed_at").alias("first_landed_at"))
+        _epoch_write(_not_passed_on(lines, table, epoch), table, epoch, ("job_id",))
+
+    return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
+
+
+def validated_load(stream: DataFrame, fields: list[Field], table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Load landed files into a clean and a quarantine table (counts: ``load_balance``).
+
+    Rows that break a rule of the spec ``fields`` go to ``<table>/quarantine`` with the
+    failed fields named. Of the others, ``<table>/clean`` gets each line of a batch once.
+    ``<table>/received`` has the number of rows of each trigger. Every write replaces
+    what the same trigger wrote before, and lines are compared with earlier triggers
+    only. So a stop between the writes is made good by the next run.
+    """
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        checked = conform.with_failed_fields(batch, fields)
+        bad = F.size("failed_fields") > 0
+        quarantined = checked.where(bad).select("source_file", *LANDED_FIELDS, "failed_fields", "job_id")
+        _epoch_write(quarantined, f"{table}/quarantine", epoch, ("job_id",))
+        lines = checked.where(~bad).groupBy(*quality.LINE).agg(F.min("landed_at").alias("first_landed_at"))
+        _epoch_write(_not_passed_on(lines, f"{table}/clean", epoch), f"{table}/clean", epoch, ("job_id",))
+        received = batch.groupBy("job_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+        _epoch_write(received, f"{table}/received", epoch)
 
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
 
+def load_balance(spark: SparkSession, table: str) -> DataFrame:
+    """Per batch, the rows that ``validated_load`` received, quarantined, accepted and dropped as copies."""
+    received = spark.read.schema("job_id string, landed_rows bigint, epoch bigint").parquet(f"{table}/received")
+    landed = received.groupBy("job_id").agg(F.sum("landed_rows").alias("landed_rows"))
+    for name, part in (("quarantined_rows", "quarantine"), ("accepted_rows", "clean")):
+        rows = spark.read.schema("job_id string, epoch bigint").parquet(f"{table}/{part}")
+        landed = landed.join(rows.groupBy("job_id").agg(F.count(F.lit(1)).alias(name)), "job_id", "left")
+    parts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("quarantined_rows", "accepted_rows")]
+    counts = landed.select("job_id", "landed_rows", *parts)
+    copies = F.col("landed_rows") - F.col("quarantined_rows") - F.col("accepted_rows")
+    return counts.withColumn("duplicate_rows", copies)
+
+
 def decline_velocity(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Cards with more than three declines within any 24 hours (read with ``current_bursts``).
 
@@ -447,3 +480,14 @@ FROM typed GROUP BY ALL"""
 
 STREAM_DEDUPE_LANDING_SQL = f"""SELECT job_id, {", ".join(LANDED_FIELDS)}, min(landed_at) AS first_landed_at
 FROM card_txns GROUP BY ALL"""
+
+STREAM_VALIDATED_LOAD_SQL = f"""WITH bad AS ({conform.VALIDATE_TRANSACTIONS_SQL}),
+q AS (SELECT job_id, count(*) AS n FROM bad GROUP BY job_id),
+l AS (SELECT job_id, count(*) AS n FROM card_txns GROUP BY job_id),
+good AS (
+  SELECT job_id, {", ".join(LANDED_FIELDS)} FROM card_txns EXCEPT SELECT job_id, {", ".join(LANDED_FIELDS)} FROM bad
+),
+a AS (SELECT job_id, count(*) AS n FROM good GROUP BY job_id)
+SELECT job_id, l.n AS landed_rows, coalesce(q.n, 0) AS quarantined_rows, coalesce(a.n, 0) AS accepted_rows,
+  l.n - coalesce(q.n, 0) - coalesce(a.n, 0) AS duplicate_rows
+FROM l LEFT JOIN q USING (job_id) LEFT JOIN a USING (job_id)"""
