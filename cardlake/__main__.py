@@ -2,8 +2,8 @@
 
     python -m cardlake transform-batch --landing L --processed P --status-log S --job-id 5a5a5
     python -m cardlake transform-pending --landing L --processed P --status-log S
-    python -m cardlake stream-reports --landing L --processed P --checkpoint C [--keep-running]
-    python -m cardlake extract-batch --pools T --landing L --status-log S --job-id 0fa1c [--rows N --seed K --year Y]
+    python -m cardlake stream-reports --landing L --processed P --checkpoint C [--status-log S --keep-running]
+    python -m cardlake extract-batch --pools T --landing L --status-log S --job-id 0fa1c [--spec F --rows N --seed K --year Y]
 
 Paths are folders every executor can reach. The session's
 ``spark.checkpoint.dir`` must name such a folder too.
@@ -40,13 +40,14 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--keep-running", action="store_true", help="look for new files every 30 seconds")
     for p in (one, pending, extract, stream):
         p.add_argument("--landing", required=True, help="root of the job_id=<id> batch folders")
-    for p in (one, pending, extract):
-        p.add_argument("--status-log", required=True, help="status change-log table")
+    for p in (one, pending, extract, stream):
+        p.add_argument("--status-log", required=p is not stream, help="status change-log table")
     for p in (one, pending, stream):
         p.add_argument("--processed", required=True, help="root of the saved reports")
     for p in (one, extract):
         p.add_argument("--job-id", required=True)
     extract.add_argument("--pools", required=True, help="folder holding value_pools.parquet")
+    extract.add_argument("--spec", help="JSON file with the fields to land, if not the usual 14")
     extract.add_argument("--rows", type=int, default=1_000_000)
     extract.add_argument("--seed", type=int, default=0)
     extract.add_argument("--year", type=int, default=2026)
@@ -60,12 +61,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream-reports":
         landed = jobs.landed_csv_stream(spark, args.landing)
         once = not args.keep_running
-        jobs.incremental_reports(landed, args.landing, args.processed, args.checkpoint, once).awaitTermination()
+        jobs.incremental_reports(
+            landed, args.landing, args.processed, args.checkpoint, once, log_path=args.status_log
+        ).awaitTermination()
         print_rows(batches.read_manifest(spark, args.processed))
     else:
         pools = value_pools(spark, args.pools)
         landed = batches.extract_batch(
-            spark, pools, args.landing, args.status_log, args.job_id, n=args.rows, seed=args.seed, year=args.year
+            spark, pools, args.landing, args.status_log, args.job_id,
+            n=args.rows, seed=args.seed, year=args.year, spec_path=args.spec,
         )
         print_rows(landed.groupBy("job_id").count())
     spark.stop()

@@ -39,7 +39,8 @@ def mask_personal_fields(df: DataFrame, secret: bytes, fields: list[str] = PERSO
             def one(value: str) -> str:
                 return hashlib.blake2b(value.encode(), digest_size=TOKEN_BYTES, key=key, person=purpose).hexdigest()
 
-            return values.map({v: one(v) for v in values.dropna().unique()})
+            tokens = {v: one(v) for v in values.dropna().unique()}
+            return pd.Series([tokens.get(v) for v in values], dtype=object)
 
         return token(field)
 

@@ -171,8 +171,8 @@ def amount_outliers(df: DataFrame, sigmas: float = 4.0, min_rows: int = 20) -> D
 def late_data_report(df: DataFrame, late_file_hours: int = 24) -> DataFrame:
     """Per batch: rows older than the previous batch's newest row, untimed rows, late files.
 
-    The previous batch is the one landed just before (by first landing time,
-    then ``job_id``). Two passes: per-batch statistics, then the late counts
+    The previous batch is the last one whose first file landed before this
+    one's; of several landed at one moment, that with the least ``job_id``. Two passes: per-batch statistics, then the late counts
     against the previous batch's newest event time.
     """
     ts = event_ts()
@@ -184,8 +184,9 @@ def late_data_report(df: DataFrame, late_file_hours: int = 24) -> DataFrame:
         F.min("_ts").alias("oldest_ts"),
         F.max("_ts").alias("_newest"),
     )
-    w = Window.orderBy("first_landed_at", "job_id")
-    ordered = stats.withColumn("_prev_newest", F.lag("_newest").over(w))
+    moments = stats.groupBy("first_landed_at").agg(F.min_by("_newest", "job_id").alias("_newest_then"))
+    earlier = F.lag("_newest_then").over(Window.orderBy("first_landed_at")).alias("_prev_newest")
+    ordered = stats.join(moments.select("first_landed_at", earlier), "first_landed_at")
     cutoffs = ordered.select("job_id", "first_landed_at", "_prev_newest")
     late = (
         rows.join(cutoffs, "job_id")
@@ -294,7 +295,9 @@ b AS (
     count(*) FILTER (WHERE ts IS NULL) AS untimed_rows, min(ts) AS oldest_ts, max(ts) AS newest
   FROM typed GROUP BY job_id
 ),
-o AS (SELECT *, lag(newest) OVER (ORDER BY first_landed_at, job_id) AS prev_newest FROM b)
+m AS (SELECT first_landed_at, first(newest ORDER BY job_id) AS newest FROM b GROUP BY first_landed_at),
+p AS (SELECT first_landed_at, lag(newest) OVER (ORDER BY first_landed_at) AS prev_newest FROM m),
+o AS (SELECT * FROM b JOIN p USING (first_landed_at))
 SELECT o.job_id, o.first_landed_at, o.row_count, o.untimed_rows,
   count(*) FILTER (WHERE t.ts < o.prev_newest) AS late_rows, o.oldest_ts,
   count(DISTINCT t.source_file) FILTER (WHERE t.landed_at > o.first_landed_at + INTERVAL 24 HOURS) AS late_files

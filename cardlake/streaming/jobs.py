@@ -16,7 +16,8 @@ the new rows can change (a batch's reports, the declines around them).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import traceback
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,15 +73,20 @@ def landed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | N
 
 
 def landed_csv_stream(
-    spark: SparkSession, root: str, base: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    base: str | None = None,
+    max_files_per_trigger: int | None = None,
+    fields: Sequence[str] = LANDED_FIELDS,
 ) -> DataFrame:
     """Landed CSV batch folders (``root/job_id=<id>/*.csv``) as a stream.
 
     ``source_file`` is the file's path (relative to ``base`` when given) and
     ``landed_at`` its modification time, both from Spark's file metadata;
-    every field is read as text.
+    every field is read as text. ``fields`` are the columns of the files.
     """
-    reader = spark.readStream.schema(landing.landed_schema()).options(**landing.READ_OPTIONS).option("maxFileAge", MAX_FILE_AGE)
+    schema = landing.landed_schema(fields)
+    reader = spark.readStream.schema(schema).options(**landing.READ_OPTIONS).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = F.col("_metadata.file_path")
@@ -91,7 +97,7 @@ def landed_csv_stream(
         "job_id",
         path.alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        *LANDED_FIELDS,
+        *fields,
     )
 
 
@@ -433,6 +439,7 @@ def incremental_reports(
     checkpoint: str,
     once: bool = True,
     read_landed: Callable[[SparkSession, str], DataFrame] = landing.read_landing,
+    log_path: str | None = None,
 ) -> StreamingQuery:
     """Keep the ten per-batch reports current as batch files land.
 
@@ -442,16 +449,32 @@ def incremental_reports(
     other batches' outputs stay as they are. A trigger with no new files
     writes nothing. ``read_landed`` reads the landing folder: CSV files
     (``landed_csv_stream``) unless another reader such as ``landed_rows`` is
-    given.
+    given. Its rows are kept for the ten reports, so that files are parsed once.
+
+    With ``log_path``, the status log gets RUNNING for these batches and then
+    TRANDFORMED with the output path, or FAILED with the error text.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        jobs = [r.job_id for r in batch.select("job_id").distinct().collect()]
+        jobs = sorted(r.job_id for r in batch.select("job_id").distinct().collect())
         if not jobs:
             return
         spark = batch.sparkSession
-        whole = read_landed(spark, landing_root).where(F.col("job_id").isin(jobs))
-        batches.run_bundle(whole, processed_root)
+
+        def record(status: str, **columns: str) -> None:
+            if log_path:
+                batches.append_changes(spark, log_path, [{"job_id": j, "status": status, **columns} for j in jobs])
+
+        record("RUNNING")
+        try:
+            whole = read_landed(spark, landing_root).where(F.col("job_id").isin(jobs))
+            batches.run_bundle(whole, processed_root, cache_input=True)
+        except Exception:
+            record("FAILED", error_message=traceback.format_exc())
+            raise
+        if log_path:
+            done = [{"job_id": j, "status": batches.TRANSFORMED, "processed_path": f"{processed_root}/job_id={j}"} for j in jobs]
+            batches.append_changes(spark, log_path, done)
 
     return _run(stream.select("job_id").writeStream.foreachBatch(handle), checkpoint, once)
 

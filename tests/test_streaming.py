@@ -4,13 +4,19 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardlake.functions.labels import LANDED_FIELDS
 from cardlake.operators import events, quality, reports
+from cardlake.plans import batches
 from cardlake.plans.batches import read_manifest, run_bundle
 from cardlake.session import work_path
+from cardlake.sources import spec
+from cardlake.sources.tables import value_pools
 from cardlake.streaming import jobs
+from cardlake.streaming.new_batch import new_batch_reports
+from support import data_dir
 
 
 def _row(job, file, day, i, status="Approved", amount="100.00", cat="Grocery"):
@@ -229,3 +235,62 @@ def test_late_decline_counts_only_its_own_card_again(spark, activity):
     want = events.decline_bursts(_all_rows(spark, root))
     assert want.count() == 2
     assert sorted(map(tuple, jobs.current_bursts(spark, f"{root}/out").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_validated_load_survives_a_stop_between_its_writes(spark, landed, monkeypatch):
+    """Every second write fails once; in the end no row is lost or counted twice."""
+    root, waves = landed
+    waves[0].append(_row("A", "a1.csv", 1, 50, amount="x"))
+    waves[2].append(_row("A", "a1-resend.csv", 4, 50, amount="x"))
+    fields = [spec.Field("txn_amount", "decimal(12,2)", None, None)]
+    write, stops = jobs._epoch_write, set()
+
+    def failing(df, path, epoch, partition_by=()):
+        if path.endswith("/clean") and epoch not in stops:
+            stops.add(epoch)
+            raise OSError("made-up fault")
+        write(df, path, epoch, partition_by)
+
+    monkeypatch.setattr(jobs, "_epoch_write", failing)
+
+    def start(stream, out, checkpoint):
+        query = jobs.validated_load(stream, fields, out, checkpoint)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            query = jobs.validated_load(stream, fields, out, checkpoint)
+        return query
+
+    _replay(spark, root, waves, start)
+    assert len(stops) == 4
+    counts = {r.job_id: tuple(r)[1:] for r in jobs.load_balance(spark, f"{root}/out").collect()}
+    assert counts == {"A": (21, 2, 12, 7), "B": (3, 0, 3, 0)}
+    bad = spark.read.parquet(f"{root}/out/quarantine").collect()
+    assert [r.failed_fields for r in bad] == [["txn_amount"]] * 2
+
+
+SPEC = """[{"field_name": "channel", "datatype": "STRING", "maxLength": 15},
+ {"field_name": "txn_datetime", "datatype": "TIMESTAMP", "dateFormat": "dd/MM/yyyy HH:mm"},
+ %s]"""
+
+
+def test_new_batch_logs_every_state(spark, monkeypatch):
+    root = work_path(spark, "test_new_batch", fresh=True)
+    rest = ", ".join(f'{{"field_name": "{f}", "datatype": "STRING"}}' for f in LANDED_FIELDS if f != "txn_datetime")
+    spark.createDataFrame([(SPEC % rest,)], "value string").coalesce(1).write.text(f"{root}/spec")
+    pools = value_pools(spark, data_dir("sf0.001"))
+    counts = {r.report: r.row_count for r in new_batch_reports(spark, pools, f"{root}/spec", root, "0a1b2", n=2000, seed=3).collect()}
+    assert len(counts) == 11 and counts["Input"] == 2000 and counts["Payment_Method"] == 7
+    lines = spark.read.text(f"{root}/raw/credit_card/job_id=0a1b2").where("value not like 'channel%'")
+    assert lines.where(r"value rlike '^,[0-9]{2}/[0-9]{2}/2026 [0-9]{2}:[0-9]{2},'").count() == lines.count() == 2000
+    log = batches.read_status_log(spark, f"{root}/status_log").orderBy("change_seq")
+    states = [(r.status, r.processed_path) for r in log.collect()]
+    assert states == [("CREATED", None), ("EXTRACTED", None), ("RUNNING", None), ("TRANDFORMED", f"{root}/processed/credit_card/job_id=0a1b2")]
+
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        new_batch_reports(spark, pools, f"{root}/no-spec", root, "00001", n=10)
+    monkeypatch.setattr(batches, "run_bundle", lambda *a, **k: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        new_batch_reports(spark, pools, f"{root}/spec", root, "00002", n=10)
+    failed = {r.job_id: r.error_message for r in batches.read_status_log(spark, f"{root}/status_log").where("status = 'FAILED'").collect()}
+    assert "PATH_NOT_FOUND" in failed["00001"] and "ZeroDivisionError" in failed["00002"]
