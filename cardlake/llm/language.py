@@ -91,17 +91,16 @@ def separate(rows: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """Weights, intercept last, of a linear support vector machine with squared hinge loss; sides are -1 and 1.
 
     Each step solves the least-squares problem of the rows inside the margin,
-    until these rows stay the same.
+    until these rows are the same as after an earlier step.
     """
     rows = np.hstack([rows, np.ones((len(rows), 1))])
     inside = np.ones(len(rows), bool)
-    for _ in range(50):
+    seen: set[bytes] = set()
+    while inside.tobytes() not in seen:
+        seen.add(inside.tobytes())
         own = rows[inside]
         weights = np.linalg.solve(own.T @ own + PENALTY * np.eye(rows.shape[1]), own.T @ sides[inside])
-        now = sides * (rows @ weights) < 1
-        if (now == inside).all():
-            break
-        inside = now
+        inside = sides * (rows @ weights) < 1
     return weights
 
 
@@ -113,12 +112,13 @@ def fit_duel(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def train(labelled: DataFrame) -> Model:
-    """Learns from rows of ``text`` and ``lang``, at most MAX_TRAINING per language, chosen by hash.
+    """Learns from rows of ``text`` and ``lang``, at most MAX_TRAINING texts per language, chosen by hash.
 
-    The machines are fitted side by side, one per task.
+    Copies of a text count once, so that they can't push out all others. The machines are fitted side by side, one per task.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text"))
+    sizes = {r[0]: max(1, r[1]) for r in labelled.groupBy("lang").agg(texts).collect()}
     families: dict[str, list[str]] = {}
     for lang in sorted(sizes):
         families.setdefault(family(lang), []).append(lang)
@@ -144,6 +144,7 @@ def train(labelled: DataFrame) -> Model:
     fitted = (
         labelled.withColumn("place", F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20))
         .where(F.col("place") < share[F.col("lang")])
+        .dropDuplicates(["lang", "place"])
         .withColumn("rank", F.row_number().over(first))
         .where(F.col("rank") <= MAX_TRAINING)
         .select(features("text").alias("features"), "place", F.inline(F.filter(duels, lambda d: d["side"].isNotNull())))

@@ -205,6 +205,10 @@ def test_only_long_and_common_repeats_leave_open_text(spark):
         ("<div class='comments-open'><article>Text</article></div><div class='related'><article>Other page</article></div>", "Text"),
         ("<div class='sidebar-right'><article>Long enough text</article><div class='sidebar'>More</div></div>", "Long enough text"),
         ("<div class='menu'><main class='with-menu'>Text</main></div>", "Text"),
+        ("<article><h2 id='related-work'>Related work</h2><h2 id='share-of-renewables'>Share</h2>Text</article>", "Related work Share Text"),
+        ("<article><section id='social'>A chapter</section><section id='comments'>Me too</section></article>", "A chapter"),
+        ("<article><p class='ad'>Buy <b>now<p>Text after the advert.</article>", "Text after the advert."),
+        ("<article><ul><li class='share'><p>Send <i>it<li>Item</ul></article>", "Item"),
         ("<p>A post<div class='comments'><article>A comment longer than the post</article></div>", ""),
     ],
 )
@@ -219,6 +223,13 @@ def test_a_form_around_the_whole_page_leaves_its_text_open():
     assert main_text.blocks_of(search) == [("around", "Search"), ("open", "The words of this page")]
 
 
+def test_copies_of_one_text_can_teach_a_language(spark):
+    rows = [(lang, text) for lang, text in (("en", "the only text"), ("de", "der einzige Satz"), ("fr", "la seule phrase")) for _ in range(9000)]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    texts = spark.createDataFrame([("the only text",), ("der einzige Satz",), ("la seule phrase",)], "text string")
+    assert [r.lang_pred for r in language.predict(texts, model).collect()] == ["en", "de", "fr"]
+
+
 def test_held_out_texts_get_their_language(spark):
     rng = random.Random(3)
     sounds = {"en": ["th", "er", "ing"], "de": ["sch", "ung", "ei"], "fr": ["eau", "oi", "ch"], "es": ["cion", "ado", "ue"]}
