@@ -13,6 +13,7 @@ longer passage, such as a licence line. These are joined, to show where a phrase
 from __future__ import annotations
 
 import itertools
+import re
 import string
 from collections.abc import Callable, Iterator
 
@@ -50,6 +51,12 @@ EDGES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int6
 # changes the size of what is sent, never the result.
 CODES = ["".join(pair) for pair in itertools.product(map(chr, range(33, 127)), repeat=2)]
 CODE_DOCUMENTS = 2000
+# A pair of words that starts more than this share of all phrases is dealt to several tasks.
+BUSY_SHARE = 1 / 1000
+# Control signs in a word, which would sort before the space, are written as this and a letter.
+ESCAPE = "\x7f"
+CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+ESCAPED = re.compile(r"\x7f(.)")
 
 
 def _joined(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,17 +67,17 @@ def _joined(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return pair, firsts[pairs // len(seconds)], seconds[pairs % len(seconds)]
 
 
-def common_words(texts: DataFrame) -> dict[str, str]:
-    """The commonest words of a few documents, each with its code."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = texts.limit(CODE_DOCUMENTS).select(F.explode(F.split(lowered, r"[.,;:!?\s]+")).alias("word"))
-    most = words.where("word != ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(len(CODES)).collect()
-    return {row["word"]: code for row, code in zip(most, CODES, strict=False)}
-
-
 def coded(word: str, codes: dict[str, str]) -> str:
     """A word's code, or the word itself, marked by a tab if it is as short as a code."""
-    return codes.get(word) or (word if len(word) > 2 else "\t" + word)
+    if word in codes:
+        return codes[word]
+    word = CONTROL.sub(lambda m: ESCAPE + chr(ord(m[0]) + 64), word)
+    return word if len(word) > 2 else "\t" + word
+
+
+def spelled(name: str, meaning: dict[str, str]) -> str:
+    """The word that ``coded`` turned into ``name``."""
+    return meaning.get(name) or ESCAPED.sub(lambda m: chr(ord(m[1]) - 64), name.removeprefix("\t"))
 
 
 def _edges(lang: str, texts: list[bytes], codes: dict[str, str]) -> pa.RecordBatch:
@@ -111,6 +118,57 @@ def _count_edges(codes: dict[str, str]) -> Callable[[Iterator[pa.RecordBatch]],
     return count
 
 
+class Flow:
+    """Adds up edges that arrive in order, and passes each node's total on to the next shorter phrase.
+
+    Only the last phrase of each length is held, as the next edge may belong to it too.
+    """
+
+    def __init__(self, words: int, min_count: int, busy: set[str]):
+        self.words, self.busy = words, busy
+        # Single words, and pairs dealt to several tasks, are not complete yet.
+        self.min_count = min_count if words > 1 else 0
+        self.held = pa.table({"phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+        self.shorter = Flow(words - 1, min_count, busy) if words > 1 else None
+
+    def add(self, edges: pa.Table, last: bool = False) -> list[pa.Table]:
+        """The phrases that are now complete and frequent enough, of all lengths up to ``words``."""
+        rows = pa.concat_tables([self.held, edges]).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+        rows = rows.select(["phrase", "n_sum"]).rename_columns(["phrase", "n"])
+        whole = len(rows) if last else max(0, len(rows) - 1)
+        self.held, rows = rows.slice(whole), rows.slice(0, whole)
+        own = pc.equal(pc.count_substring(rows["phrase"], " "), self.words - 1)
+        enough = pc.greater_equal(rows["n"], self.min_count)
+        if self.words == 2 and self.busy:
+            enough = pc.or_(enough, pc.is_in(rows["phrase"], pa.array(sorted(self.busy))))
+        found = [rows.filter(pc.and_(own, enough))]
+        if self.shorter:
+            cut = pc.list_element(pc.split_pattern(rows["phrase"], " ", max_splits=1, reverse=True), 0) if len(rows) else rows["phrase"]
+            rows = pa.table({"phrase": pc.if_else(own, cut, rows["phrase"]), "n": rows["n"]})
+            found += self.shorter.add(rows, last)
+        return found
+
+
+def _add_flows(min_count: int, busy: set[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flows: dict[str, Flow] = {}
+
+        def named(lang: str, found: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+            rows = pa.concat_tables(found)
+            langs = pa.array([lang]).take(pa.array(np.zeros(len(rows), np.int32)))
+            yield from pa.table([langs, rows["phrase"], rows["n"]], schema=EDGES).to_batches()
+
+        for batch in batches:
+            table = pa.Table.from_batches([batch]).cast(EDGES)
+            for lang in pc.unique(table["lang"]).to_pylist():
+                own = table.filter(pc.equal(table["lang"], lang)).select(["phrase", "n"])
+                yield from named(lang, flows.setdefault(lang, Flow(LONGEST, min_count, busy)).add(own))
+        for lang, flow in flows.items():
+            yield from named(lang, flow.add(flow.held.slice(0, 0), last=True))
+
+    return add
+
+
 def _beginning(words: int) -> Column:
     return F.substring_index("phrase", " ", words)
 
@@ -121,29 +179,28 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     The empty phrase, of no words, has the number of all words and is always there.
     Null texts are empty; a null language is ``und``.
     """
+    edge = "lang string, phrase string, n bigint"
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text").where(F.length("text") > 0)
-    codes = common_words(texts)
+    some = texts.limit(CODE_DOCUMENTS).mapInArrow(_count_edges({}), edge)
+    words = some.groupBy(_beginning(1).alias("word")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(len(CODES)).collect()
+    codes = {spelled(row.word, {}): code for row, code in zip(words, CODES, strict=False)}
     meaning = {code: word for word, code in codes.items()}
+    pairs = some.groupBy(_beginning(2).alias("pair")).agg(F.sum("n").alias("n")).where(F.col("n") > BUSY_SHARE * sum(r.n for r in words))
+    busy = {" ".join(coded(spelled(w, {}), codes) for w in row.pair.split(" ")) for row in pairs.collect()}
 
     @F.pandas_udf("string")
-    def spelled(phrases: pd.Series) -> pd.Series:
-        return phrases.map(lambda p: " ".join(meaning.get(w) or w.removeprefix("\t") for w in p.split(" ")))
-
-    edges = texts.mapInArrow(_count_edges(codes), "lang string, phrase string, n bigint")
-    # Edges of one node meet in one task, so that the node's flow needs no second shuffle.
-    node = _beginning(LONGEST - 1)
-    counts = edges.repartition("lang", node).withColumn("node", node).groupBy("lang", "node", "phrase").agg(F.sum("n").alias("n"))
-    enough = F.col("n") >= min_count
-    found = counts.where(enough).select("lang", "phrase", "n")
-    for words in range(LONGEST - 1, 0, -1):
-        shorter = F.col("node") if words == LONGEST - 1 else _beginning(words)
-        counts = counts.groupBy("lang", shorter.alias("phrase")).agg(F.sum("n").alias("n"))
-        found = found.unionByName(counts.where(enough))
-    # Phrases at the end of a piece are among the longer ones too, with a part of their count.
-    whole = found.groupBy("lang", "phrase").agg(F.max("n").alias("n")).select("lang", spelled("phrase").alias("phrase"), "n")
-    every_word = counts.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit("").alias("phrase"), "n")
-    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    return whole.unionByName(every_word).select("lang", "phrase", words.alias("words"), "n")
+    def in_words(phrases: pd.Series) -> pd.Series:
+        return phrases.map(lambda p: " ".join(spelled(w, meaning) for w in p.split(" ")))
+
+    # The edges that start with the same two words meet in one task; those of busy pairs, with the same three.
+    task = F.when(_beginning(2).isin(sorted(busy)), _beginning(LONGEST - 1)).otherwise(_beginning(2))
+    edges = texts.mapInArrow(_count_edges(codes), edge).repartition("lang", task).sortWithinPartitions("phrase")
+    counts = edges.mapInArrow(_add_flows(min_count, busy), edge).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    frequent = counts.where(F.col("n") >= min_count).select("lang", in_words("phrase").alias("phrase"), "n")
+    single = F.sum(F.when(F.instr("phrase", " ") == 0, F.col("n")))
+    every_word = counts.groupBy("lang").agg(single.alias("n")).select("lang", F.lit("").alias("phrase"), "n")
+    length = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return frequent.unionByName(every_word).select("lang", "phrase", length.alias("words"), "n")
 
 
 def passages(counts: DataFrame) -> DataFrame:
