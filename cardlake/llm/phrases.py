@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.money import nonneg_div
 from cardlake.llm.text import read_table
-from cardlake.session import ensure_checkpoint_dir
+from cardlake.session import ensure_checkpoint_dir, work_path
 
 LONGEST = 4
 MIN_COUNT = 30
@@ -133,8 +133,13 @@ class Flow:
 
     def add(self, edges: pa.Table, last: bool = False) -> list[pa.Table]:
         """The phrases that are now complete and frequent enough, of all lengths up to ``words``."""
-        rows = pa.concat_tables([self.held, edges]).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
-        rows = rows.select(["phrase", "n_sum"]).rename_columns(["phrase", "n"])
+        rows = pa.concat_tables([self.held, edges]).combine_chunks()
+        if len(rows):
+            # Equal phrases stand together: add up from each new one to the next.
+            names = rows["phrase"]
+            new = np.append(True, pc.not_equal(names.slice(1), names.slice(0, len(rows) - 1)).to_numpy())
+            first = np.flatnonzero(new)
+            rows = pa.table({"phrase": names.take(pa.array(first)), "n": np.add.reduceat(rows["n"].to_numpy(), first)})
         whole = len(rows) if last else max(0, len(rows) - 1)
         self.held, rows = rows.slice(whole), rows.slice(0, whole)
         own = pc.equal(pc.count_substring(rows["phrase"], " "), self.words - 1)
@@ -217,21 +222,22 @@ def passages(counts: DataFrame) -> DataFrame:
     links = out.join(into.drop("n"), ["lang", "node"]).select("lang", "phrase", "before").checkpoint()
     # ``first`` is the phrase ``steps`` words before; each round doubles the steps.
     starts = links.select("lang", F.col("before").alias("phrase")).join(links, ["lang", "phrase"], "left_anti")
-    paths = links.select("lang", "phrase", F.col("before").alias("first"), F.lit(1).alias("steps")).checkpoint()
-    while True:
+    paths = links.select("lang", "phrase", F.col("before").alias("first"), F.lit(1).alias("steps"))
+    # Each round is written as a table: a checkpoint would carry over what Spark has
+    # inferred about its columns, which doubles with each join of the paths to themselves.
+    spark, folder = counts.sparkSession, work_path(counts.sparkSession, "passages", fresh=True)
+    for number in itertools.count():
         on = paths.select("lang", F.col("phrase").alias("first"), F.col("first").alias("further"), F.col("steps").alias("more"))
         if paths.join(on, ["lang", "first"], "left_semi").isEmpty():
             break
-        paths = (
-            paths.join(on, ["lang", "first"], "left")
-            .select(
-                "lang",
-                "phrase",
-                F.coalesce("further", "first").alias("first"),
-                (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            )
-            .checkpoint()
+        longer = paths.join(on, ["lang", "first"], "left").select(
+            "lang",
+            "phrase",
+            F.coalesce("further", "first").alias("first"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
         )
+        longer.write.parquet(f"{folder}/{number}")
+        paths = spark.read.parquet(f"{folder}/{number}")
     members = paths.unionByName(starts.select("lang", "phrase", F.col("phrase").alias("first"), F.lit(0).alias("steps")))
     step = F.struct("steps", F.substring_index("phrase", " ", -1).alias("word"))
     text = members.groupBy("lang", "first").agg(F.array_sort(F.collect_list(step)).alias("path"))

@@ -59,5 +59,12 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, chunk, top):
         assert own and all(p == line.lower() for p in own)
 
 
+def test_a_long_passage_is_put_together(spark):
+    passage = " ".join(f"word{i}" for i in range(3000))
+    table = spark.createDataFrame([("en", passage)] * 6, "lang string, text string")
+    rows = phrases.collocations(table, min_count=5).collect()
+    assert len(rows) == 2000 and {r.passage for r in rows} == {passage}
+
+
 def test_no_texts_give_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
