@@ -1,11 +1,12 @@
 """Personal data in documents: known formats, and identifiers that stand where those usually stand.
 
-E-mail and IP addresses, card and phone numbers are found by format. They are the
-seeds of a bootstrap: the two words before a seed are a lexical pattern. Patterns
+E-mail and IP addresses, card and phone numbers are found by format, and secrets by the
+name that they are assigned to. They are the seeds of a bootstrap: the two words before a seed are a lexical pattern. Patterns
 and the identifiers they introduce form a graph. A pattern is as trustworthy as
 the identifiers it introduces, an identifier as the patterns that introduce it; a
 few rounds of Spark aggregation spread the seeds' certainty over the graph.
-Number-like identifiers that trusted patterns introduce are personal data too.
+Words with digits that trusted patterns introduce are personal data too, if they are
+about as long and as rich in digits as the seeds of their pattern.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.text import read_table
 from cardlake.session import ensure_checkpoint_dir
 
-KINDS = ("email", "ip", "card", "phone", "other")
+KINDS = ("email", "ip", "card", "phone", "secret", "other")
+N_FORMATS = 4  # kinds that are counted and digested
 MIN_SEEDS = 3  # different seeds that a pattern must introduce
 MIN_TRUST = 0.8
 ROUNDS = 3
+ALIKE = 0.5  # share of the size and digits of its pattern's seeds that an identifier must reach
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,10 +34,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+SECRET = re.compile(r"""(?i)(?:token|secret|password|passwd|api[_-]?key)["']?\s*+[:=]\s*+["']?+([^\s"']{8,})""")
 IDENTIFIER = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-CONTEXT_CHARS = 80
-MIN_DIGITS = 6
 
 Span = tuple[int, int, int]  # start, end, kind
 
@@ -71,9 +73,30 @@ def seeds(text: str) -> list[Span]:
     for m in PHONE.finditer(text):
         if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
             spans.append((*m.span(), 3))
+    spans += [(*m.span(1), 4) for m in SECRET.finditer(text) if any(c.isdigit() for c in m[1])]
     return sorted(spans)
 
 
+def contexts(text: str, spans: list[tuple[int, int]]) -> Iterator[str]:
+    """The two words before each span, whole; what is joined to the span's front is a word too.
+
+    Inside one long word, a later span only sees what follows the span before it, so
+    that the work stays linear.
+    """
+    words = WORD.finditer(text)
+    word, earlier, free = next(words, None), ["", ""], 0
+    for a, b in spans:
+        while word and word.end() <= a:
+            earlier, word = [earlier[1], word[0]], next(words, None)
+        if not word or word.start() >= a:
+            yield " ".join(earlier).strip()
+        elif free > word.start():
+            yield text[free:a]
+        else:
+            yield f"{earlier[1]} {text[word.start():a]}".strip()
+        free = max(free, b)
+
+
 def mentions(text: str, spans: list[Span]) -> list[tuple[int, int, bool, str, str]]:
     """Seeds and other words with digits: start, end, seed or not, two words before, the text itself."""
     found = [(a, b, True) for a, b, _ in spans]
@@ -83,11 +106,9 @@ def mentions(text: str, spans: list[Span]) -> list[tuple[int, int, bool, str, st
             reach, ahead = max(reach, spans[ahead][1]), ahead + 1
         if reach <= m.start():
             found.append((*m.span(), False))
-    out = []
-    for a, b, seed in sorted(found):
-        before = WORD.findall(text, max(0, a - CONTEXT_CHARS), a)[-2:]
-        out.append((a, b, seed, " ".join(before).lower(), text[a:b]))
-    return out
+    found.sort()
+    before = contexts(text, [(a, b) for a, b, _ in found])
+    return [(a, b, seed, words.lower(), text[a:b]) for (a, b, seed), words in zip(found, before, strict=True)]
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -119,19 +140,36 @@ def scanned(docs: DataFrame) -> DataFrame:
     )
 
 
+def size() -> Column:
+    """Number of letters and digits in ``instance``."""
+    return F.length(F.regexp_replace("instance", r"[^\p{L}0-9]+", ""))
+
+
+def digit_share() -> Column:
+    """Share of digits among the letters and digits of ``instance``."""
+    return F.length(F.regexp_replace("instance", "[^0-9]+", "")) / F.greatest(size(), F.lit(1))
+
+
 def trusted_patterns(mentioned: DataFrame) -> DataFrame:
-    """``pattern`` and ``trust`` of patterns that mostly introduce personal data.
+    """Patterns that mostly introduce personal data, with their ``trust`` and what their seeds look like.
 
     ``mentioned`` has one row per mention. Each round, a pattern's trust is the
     mean trust of the different identifiers it introduces, and an unknown
     identifier's trust the mean trust of its patterns. Seeds keep trust 1.
+    ``seed_size`` is that of a pattern's shortest seed, ``seed_digits`` the mean share
+    of digits in its seeds.
     """
     edges = (
         mentioned.where(F.col("pattern") != "")
         .groupBy("pattern", F.xxhash64("instance").alias("instance"))
-        .agg(F.max("seed").alias("seed"))
+        .agg(F.max("seed").alias("seed"), F.first(size()).alias("size"), F.first(digit_share()).alias("digits"))
+    )
+    enough = (
+        edges.where("seed")
+        .groupBy("pattern")
+        .agg(F.count(F.lit(1)).alias("seeds"), F.min("size").alias("seed_size"), F.avg("digits").alias("seed_digits"))
+        .where(F.col("seeds") >= MIN_SEEDS)
     )
-    enough = edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
     edges = edges.join(enough.select("pattern"), "pattern").checkpoint()
     trust = edges.groupBy("pattern").agg(F.avg(F.col("seed").cast("double")).alias("trust"))
     for _ in range(ROUNDS - 1):
@@ -139,7 +177,7 @@ def trusted_patterns(mentioned: DataFrame) -> DataFrame:
             F.when(F.max("seed"), 1.0).otherwise(F.avg("trust")).alias("instance_trust")
         )
         trust = edges.join(instances, "instance").groupBy("pattern").agg(F.avg("instance_trust").alias("trust")).checkpoint()
-    return trust.where(F.col("trust") >= MIN_TRUST)
+    return trust.where(F.col("trust") >= MIN_TRUST).join(enough.drop("seeds"), "pattern")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -151,12 +189,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     rows = scanned(docs).checkpoint()
     mentioned = rows.select("row_id", F.inline("mentions"))
-    digits = F.length(F.regexp_replace("instance", "[^0-9]+", ""))
+    alike = (size() >= ALIKE * F.col("seed_size")) & (digit_share() >= ALIKE * F.col("seed_digits"))
     more = (
-        mentioned.where(~F.col("seed") & (digits >= MIN_DIGITS))
+        mentioned.where(~F.col("seed"))
         .join(trusted_patterns(mentioned), "pattern")
+        .where(alike)
         .groupBy("row_id")
-        .agg(F.collect_set(F.struct("start", "end", F.lit(4).alias("kind"))).alias("more"))
+        .agg(F.collect_set(F.struct("start", "end", F.lit(len(KINDS) - 1).alias("kind"))).alias("more"))
     )
 
     def listed(spans):
@@ -172,10 +211,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
     both = F.concat("spans", F.coalesce("more", F.array().cast("array<struct<start:int,end:int,kind:int>>")))
     count = [
         F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS[:4])
+        for k, name in enumerate(KINDS[:N_FORMATS])
     ]
+    formats = F.filter("spans", lambda s: s["kind"] < N_FORMATS)
     return rows.join(more, "row_id", "left").select(
-        "doc_id", *count, F.sha2(listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"), listed(both).alias("spans")
+        "doc_id", *count, F.sha2(listed(formats).cast("binary"), 256).alias("base_sha256"), listed(both).alias("spans")
     )
 
 

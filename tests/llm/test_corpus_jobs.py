@@ -167,6 +167,24 @@ def test_personal_data_formats(spark):
     assert one["spans"].startswith("email:0:6,card:14:33,phone:35:") and two["spans"] == ""
 
 
+def test_identifiers_like_the_seeds_of_their_pattern(spark):
+    """Words after a trusted pattern count if they look like its seeds, however few digits they have."""
+    # Invented identifiers and secrets.
+    texts = [f"the host is 10.0.0.{n}" for n in range(10, 14)]
+    texts += ["the host is 10.0.17", "the host is 7", "no host 10.0.17", f"the host{' ' * 200}is 10.0.17"]
+    texts += [f"{'x' * 300} is 10.0.17", 'api_key = "a1b2c3d4e5"', "the token: unreadable"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal_data.personal_data(rows).collect()}
+    assert [found[i] for i in range(4, 11)] == ["other:12:19", "", "", "other:211:218", "", "secret:11:21", ""]
+
+
+def test_contexts_are_the_two_words_before():
+    text = "one two three:X four  Y,Z five"
+    spans = [(text.index(c), text.index(c) + 1) for c in "XYZ"]
+    assert list(personal_data.contexts(text, spans)) == ["two three:", "three:X four", ","]
+    assert list(personal_data.contexts("X", [(0, 1)])) == [""]
+
+
 def test_main_text_drops_what_surrounds_it(spark):
     page = (
         "<nav>Home</nav><article><h1>A &amp; B</h1><p>One\n two<br>three</p><div class='comments'>Me too</div></article>"
