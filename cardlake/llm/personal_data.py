@@ -209,13 +209,14 @@ def personal_data(docs: DataFrame) -> DataFrame:
         )
 
     both = F.concat("spans", F.coalesce("more", F.array().cast("array<struct<start:int,end:int,kind:int>>")))
-    count = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS[:N_FORMATS])
-    ]
+
+    def count(kind):
+        # One parameter only: Spark gives a second one the position in the array.
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
     formats = F.filter("spans", lambda s: s["kind"] < N_FORMATS)
     return rows.join(more, "row_id", "left").select(
-        "doc_id", *count, F.sha2(listed(formats).cast("binary"), 256).alias("base_sha256"), listed(both).alias("spans")
+        "doc_id", *map(count, range(N_FORMATS)), F.sha2(listed(formats).cast("binary"), 256).alias("base_sha256"), listed(both).alias("spans")
     )
 
 

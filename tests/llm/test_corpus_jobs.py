@@ -167,6 +167,13 @@ def test_personal_data_formats(spark):
     assert one["spans"].startswith("email:0:6,card:14:33,phone:35:") and two["spans"] == ""
 
 
+def test_each_kind_is_counted_wherever_it_stands(spark):
+    # Made-up addresses and numbers.
+    text = "10.0.0.1 then +1 555 010 0200 then 10.0.0.2 then 10.0.0.3 then a@example.org"
+    found = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert (found["n_email"], found["n_ip"], found["n_card"], found["n_phone"]) == (1, 3, 0, 1)
+
+
 def test_identifiers_like_the_seeds_of_their_pattern(spark):
     """Words after a trusted pattern count if they look like its seeds, however few digits they have."""
     # Invented identifiers and secrets.
