@@ -367,6 +367,13 @@ def _compared(report: DataFrame, keys: list[str] | None) -> DataFrame:
     ).select("job_id", "before", "after", "changed")
 
 
+def marked_late(df: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """The landed fields of each row and whether its file was ``on_time``; rows stay where they are."""
+    first = df.groupBy("job_id").agg(F.min("landed_at").alias("_first"))
+    on_time = F.col("landed_at") <= F.col("_first") + F.expr(f"INTERVAL {late_after_hours} HOURS")
+    return df.join(F.broadcast(first), "job_id").select("job_id", *LANDED_FIELDS, on_time.alias("on_time"))
+
+
 def late_file_impact(df: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """How late files changed each batch's ten reports.
 
@@ -379,10 +386,8 @@ def late_file_impact(df: DataFrame, late_after_hours: int = 24) -> DataFrame:
     Late rows are marked once and stored in the shared folder. Each report then
     reads its few columns from there and gives both versions in one aggregation.
     """
-    first = df.groupBy("job_id").agg(F.min("landed_at").alias("_first"))
-    on_time = F.col("landed_at") <= F.col("_first") + F.expr(f"INTERVAL {late_after_hours} HOURS")
     path = work_path(df.sparkSession, "late_files", fresh=True)
-    marked = df.join(first, "job_id").select("job_id", *LANDED_FIELDS, on_time.alias("on_time"))
+    marked = marked_late(df, late_after_hours)
     marked.write.parquet(path)
     versions = F.when(F.col("on_time"), F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("after")))
     both = df.sparkSession.read.schema(marked.schema).parquet(path).withColumn("version", F.explode(versions))
@@ -399,7 +404,7 @@ def late_file_impact(df: DataFrame, late_after_hours: int = 24) -> DataFrame:
         F.sum(F.greatest(before - after, F.lit(0))).alias("rows_removed"),
         F.count_if((before > 0) & (after > 0) & F.col("changed")).alias("rows_changed"),
     )
-    grid = first.select("job_id", F.explode(F.array(*[F.lit(n) for n in BUNDLE_NAMES.values()])).alias("report"))
+    grid = df.select("job_id").distinct().select("job_id", F.explode(F.array(*[F.lit(n) for n in BUNDLE_NAMES.values()])).alias("report"))
     counts = ["rows_before", "rows_after", "rows_added", "rows_removed", "rows_changed"]
     return grid.join(changes, ["job_id", "report"], "left").select(
         "job_id", "report", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardlake.operators import learn
+from cardlake.operators import learn, reports
 
 from test_cards import SCHEMA, line
 
@@ -22,3 +22,7 @@ def plan(df):
 def test_rows_stay_where_they_are_when_batches_are_ranked(spark, large):
     train, new = learn.split_by_batch(spark.createDataFrame([line(), line(job="b")], SCHEMA))
     assert "SortMergeJoin" not in plan(train) + plan(new)
+
+
+def test_rows_stay_where_they_are_when_late_files_are_marked(spark, large):
+    assert "SortMergeJoin" not in plan(reports.marked_late(spark.createDataFrame([line()], SCHEMA)))
