@@ -11,7 +11,7 @@ all of them (NULLs equal) are copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions import sqlparts as S
@@ -22,6 +22,13 @@ from cardlake.operators import reports
 LINE = ["job_id", *LANDED_FIELDS]
 
 
+def line_hashes() -> tuple[Column, Column]:
+    """Two 64-bit hashes that tell lines apart where their text isn't needed."""
+    # Hashing skips NULLs, so whether a field is NULL is hashed beside it.
+    line = [x for c in LINE for x in (F.col(c), F.col(c).isNull())]
+    return F.xxhash64(*line).alias("_h1"), F.xxhash64(F.lit(1), *line).alias("_h2")
+
+
 def dedupe_transactions(df: DataFrame) -> DataFrame:
     """One row per distinct line with its number of copies and first landing time."""
     return df.groupBy(*LINE).agg(
@@ -41,11 +48,7 @@ def resend_files(df: DataFrame) -> DataFrame:
     row per (line, file) with its repeat count, so the window over each line
     sees one row per file that holds it.
     """
-    # Hashing skips NULLs, so whether a field is NULL is hashed beside it.
-    line = [x for c in LINE for x in (F.col(c), F.col(c).isNull())]
-    hashed = df.select(
-        "job_id", "source_file", "landed_at", F.xxhash64(*line).alias("_h1"), F.xxhash64(F.lit(1), *line).alias("_h2")
-    )
+    hashed = df.select("job_id", "source_file", "landed_at", *line_hashes())
     per_file = hashed.groupBy("job_id", "source_file", "_h1", "_h2").agg(
         F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("landed_at")
     )
@@ -189,7 +192,7 @@ def late_data_report(df: DataFrame, late_file_hours: int = 24) -> DataFrame:
     ordered = stats.join(moments.select("first_landed_at", earlier), "first_landed_at")
     cutoffs = ordered.select("job_id", "first_landed_at", "_prev_newest")
     late = (
-        rows.join(cutoffs, "job_id")
+        rows.join(F.broadcast(cutoffs), "job_id")
         .groupBy("job_id")
         .agg(
             F.count_if(F.col("_ts") < F.col("_prev_newest")).alias("late_rows"),

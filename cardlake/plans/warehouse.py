@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import LANDED_FIELDS, normal_form
 from cardlake.functions.parse import AMOUNT_TYPE, amount, event_date
-from cardlake.operators.cards import distinct_lines
+from cardlake.operators.quality import line_hashes
 from cardlake.plans.curated import write_partitioned
 from cardlake.session import work_path
 from cardlake.sources.tables import card_txns
@@ -43,30 +43,39 @@ def read_dimension(spark: SparkSession, root: str, dimension: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _add_names(lines: DataFrame, root: str, dimension: str, field: str) -> None:
+def _add_names(landed: DataFrame, root: str, dimension: str, field: str) -> None:
     """Append the names that the dimension lacks, with keys above all that it has."""
-    stored = read_dimension(lines.sparkSession, root, dimension)
+    stored = read_dimension(landed.sparkSession, root, dimension)
     key = f"{dimension}_key"
     last = stored.agg(F.max(key)).first()[0]
-    names = lines.select(name_of(field).alias("name")).distinct()
+    names = landed.select(name_of(field).alias("name")).distinct()
     new = names.join(stored, F.col("name").eqNullSafe(F.col(dimension)), "left_anti")
     # Ids count up within a partition and leave gaps between partitions, so no task waits for another.
     number = F.monotonically_increasing_id() + (0 if last is None else last + 1)
     new.select(number.alias(key), F.col("name").alias(dimension)).write.mode("append").parquet(f"{root}/dim_{dimension}")
 
 
-def load_star_schema(landed: DataFrame, root: str) -> None:
-    """Load all batches in ``landed``, each with every line it has, into the star schema at ``root``."""
-    lines = distinct_lines(landed)
-    for dimension, field in DIMENSIONS.items():
-        _add_names(lines, root, dimension, field)
-    facts = lines.select(
+def fact_rows(landed: DataFrame) -> DataFrame:
+    """One row per distinct line of a batch, with the names that its keys stand for.
+
+    Copies are told by a line's hashes, so only what the fact table needs is moved.
+    """
+    facts = landed.select(
+        *line_hashes(),
         "job_id",
         *[name_of(field).alias(dimension) for dimension, field in DIMENSIONS.items()],
         *[name_of(label).alias(label) for label in LABELS],
         event_date().alias("txn_date"),
         amount().alias("txn_amount"),
     )
+    return facts.distinct().drop("_h1", "_h2")
+
+
+def load_star_schema(landed: DataFrame, root: str) -> None:
+    """Load all batches in ``landed``, each with every line it has, into the star schema at ``root``."""
+    for dimension, field in DIMENSIONS.items():
+        _add_names(landed, root, dimension, field)
+    facts = fact_rows(landed)
     for dimension in DIMENSIONS:
         names = read_dimension(landed.sparkSession, root, dimension).withColumnRenamed(dimension, "_name")
         facts = facts.join(names, F.col(dimension).eqNullSafe(F.col("_name"))).drop(dimension, "_name")

@@ -1,8 +1,11 @@
 """Steps over all landed rows move no more of them between tasks than they need."""
 
+import re
+
 import pytest
 
 from cardlake.operators import learn, reports
+from cardlake.plans import warehouse
 
 from test_cards import SCHEMA, line
 
@@ -26,3 +29,11 @@ def test_rows_stay_where_they_are_when_batches_are_ranked(spark, large):
 
 def test_rows_stay_where_they_are_when_late_files_are_marked(spark, large):
     assert "SortMergeJoin" not in plan(reports.marked_late(spark.createDataFrame([line()], SCHEMA)))
+
+
+def test_facts_are_told_apart_without_moving_whole_lines(spark):
+    lines = [line(acct_num="1"), line(acct_num="2"), line(acct_num="2"), line(acct_num=None), line(acct_num="")]
+    facts = warehouse.fact_rows(spark.createDataFrame(lines, SCHEMA))
+    moved = re.findall(r"Exchange hashpartitioning.*", plan(facts))
+    assert moved and not any("acct_num" in m for m in moved)
+    assert facts.count() == 4
