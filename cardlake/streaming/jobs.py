@@ -307,7 +307,10 @@ def landing_monitor(stream: DataFrame, table: str, checkpoint: str, once: bool =
 
 
 def _not_passed_on(lines: DataFrame, table: str, epoch: int) -> DataFrame:
-    """Without lines that earlier epochs stored in ``table`` for the same batches."""
+    """Without lines that earlier epochs stored in ``table`` for the same batches.
+
+    Stored lines are compared by their hashes, so their text isn't moved again.
+    """
     jobs = [r.job_id for r in lines.select("job_id").distinct().collect()]
     try:
         stored = lines.sparkSession.read.schema(DEDUPED_SCHEMA).parquet(table)
@@ -315,9 +318,8 @@ def _not_passed_on(lines: DataFrame, table: str, epoch: int) -> DataFrame:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return lines
-    seen = stored.where(F.col("job_id").isin(jobs) & (F.col("epoch") < epoch)).select(*quality.LINE)
-    same = [lines[c].eqNullSafe(seen[c]) for c in quality.LINE]
-    return lines.join(seen, same, "left_anti")
+    seen = stored.where(F.col("job_id").isin(jobs) & (F.col("epoch") < epoch)).select(*quality.line_hashes())
+    return lines.select("*", *quality.line_hashes()).join(seen, ["_h1", "_h2"], "left_anti").select(*lines.columns)
 
 
 def dedupe_landing(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -325,7 +327,7 @@ def dedupe_landing(stream: DataFrame, table: str, checkpoint: str, once: bool =
 
     Within a micro-batch, copies collapse to the earliest; across
     micro-batches, lines already passed on for the same batch are removed
-    by a NULL-safe anti-join against the earlier epochs of those batches
+    by an anti-join against the earlier epochs of those batches
     (partition-pruned by ``job_id``).
     """
 

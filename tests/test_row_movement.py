@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from cardlake.operators import learn, reports
+from cardlake.operators import learn, quality, reports
 from cardlake.plans import warehouse
+from cardlake.session import work_path
+from cardlake.streaming import jobs
 
 from test_cards import SCHEMA, line
 
@@ -37,3 +39,12 @@ def test_facts_are_told_apart_without_moving_whole_lines(spark):
     moved = re.findall(r"Exchange hashpartitioning.*", plan(facts))
     assert moved and not any("acct_num" in m for m in moved)
     assert facts.count() == 4
+
+
+def test_stored_lines_are_compared_by_their_hashes(spark, large):
+    path = work_path(spark, "test_passed_on", fresh=True)
+    lines = quality.dedupe_transactions(spark.createDataFrame([line(city=None), line(city="")], SCHEMA)).drop("copies")
+    jobs._epoch_write(lines.where("city is null"), path, 0, ("job_id",))
+    left = jobs._not_passed_on(lines, path, 1)
+    assert re.search(r"SortMergeJoin \[_h1#\w+, _h2#\w+\]", plan(left))
+    assert [r.city for r in left.collect()] == [""]
