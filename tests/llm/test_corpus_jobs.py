@@ -241,6 +241,44 @@ def test_untidy_pages(html, text):
     assert " ".join(t for zone, t in main_text.blocks_of(html) if zone == "article") == text
 
 
+def covered_by_suffix_array(blocks, least):
+    """Tokens of one host's blocks, (page, tokens), in intervals of the sorted suffixes that enough pages share."""
+    suffixes = sorted((tokens[i:], page, block, i) for block, (page, tokens) in enumerate(blocks) for i in range(len(tokens)))
+
+    def common(a, b):
+        return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+    lcp = [common(a[0], b[0]) for a, b in zip(suffixes, suffixes[1:])]
+    covered = set()
+    for first in range(len(suffixes)):
+        depth = len(suffixes[first][0])
+        interval = [suffixes[first]]
+        for following, shared in zip(suffixes[first + 1 :], lcp[first:]):
+            depth = min(depth, shared)
+            if depth < main_text.RUN_TOKENS:
+                break
+            interval.append(following)
+            if len({page for _, page, _, _ in interval}) >= least:
+                covered |= {(block, i + k) for _, _, block, i in interval for k in range(depth)}
+    return covered
+
+
+def test_repeats_are_the_intervals_of_the_suffix_array(spark):
+    """Made-up blocks that share runs of many lengths, some inside longer ones."""
+    made = random.Random(5)
+    shared = [f"s{i}" for i in range(80)]
+    blocks = []
+    for page in range(12):
+        start, length = made.randrange(40), made.randrange(20, 60)
+        own = [f"p{page}w{i}" for i in range(12)]
+        blocks.append((page, own[:6] + shared[start : start + length] + own[6:]))
+    rows = [("h", page, 0, tokens) for page, tokens in blocks]
+    streams = spark.createDataFrame(rows, "host string, row_id long, block int, tokens array<string>")
+    found = main_text.repeated(streams, spark.createDataFrame([("h", 12)], "host string, of long")).collect()
+    got = {(r["row_id"], i) for r in found for s in r["spans"] for i in range(s["start"], s["end"] + 1)}
+    assert got == covered_by_suffix_array(blocks, 4) and got
+
+
 def test_a_form_around_the_whole_page_leaves_its_text_open():
     html = "<body><form class='nav-open'><nav>Home</nav><div>The words of this page</div><div class='share'>Send</div></form>"
     assert main_text.blocks_of(html) == [("around", "Home"), ("open", "The words of this page"), ("around", "Send")]
