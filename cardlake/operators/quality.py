@@ -29,9 +29,16 @@ def line_hashes() -> tuple[Column, Column]:
     return F.xxhash64(*line).alias("_h1"), F.xxhash64(F.lit(1), *line).alias("_h2")
 
 
-def dedupe_transactions(df: DataFrame) -> DataFrame:
-    """One row per distinct line with its number of copies and first landing time."""
-    return df.groupBy(*LINE).agg(
+def dedupe_transactions(df: DataFrame, task_rows: int = 750_000) -> DataFrame:
+    """One row per distinct line with its number of copies and first landing time.
+
+    Nearly every line is distinct, so a task that groups lines holds the text of nearly
+    all its rows. They are dealt out first, at about ``task_rows`` to a task.
+    """
+    tasks = df.count() // task_rows + 1
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(tasks, *LINE) if tasks > usual else df.repartition(*LINE)
+    return dealt.groupBy(*LINE).agg(
         F.count(F.lit(1)).alias("copies"), F.min("landed_at").alias("first_landed_at")
     )
 

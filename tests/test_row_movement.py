@@ -48,3 +48,11 @@ def test_stored_lines_are_compared_by_their_hashes(spark, large):
     left = jobs._not_passed_on(lines, path, 1)
     assert re.search(r"SortMergeJoin \[_h1#\w+, _h2#\w+\]", plan(left))
     assert [r.city for r in left.collect()] == [""]
+
+
+def test_more_lines_are_told_apart_by_more_tasks(spark):
+    lines = spark.createDataFrame([line(acct_num=str(i % 50)) for i in range(100)], SCHEMA)
+    found = quality.dedupe_transactions(lines, task_rows=5)
+    assert "HashAggregate" not in plan(found).split("Exchange", 1)[1]
+    assert found.rdd.getNumPartitions() == 21
+    assert [r.copies for r in found.collect()] == [2] * 50
