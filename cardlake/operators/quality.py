@@ -146,8 +146,8 @@ def amount_outliers(df: DataFrame, sigmas: float = 4.0, min_rows: int = 20) -> D
     divisions are floating point and nothing is lost to cancellation.
 
     Per-person statistics are an aggregate joined back to the rows, not a
-    window: a cardholder with a tenth of all rows is then a skewed join key,
-    which adaptive execution splits, instead of one task holding all of it.
+    window, and a task of the join holds only the statistics. The rows pass by
+    unsorted, so a cardholder with a tenth of all rows takes no more memory.
     """
     typed = df.where(F.col("person_name").isNotNull()).select(
         "job_id", "source_file", "person_name", "txn_datetime", "merch_name", amount_of(df).alias("amt"), cents_of(df).alias("_c")
@@ -164,7 +164,7 @@ def amount_outliers(df: DataFrame, sigmas: float = 4.0, min_rows: int = 20) -> D
         (F.sqrt(spread.cast("double")) / F.col("_n") / 100).alias("person_std"),
     ).where(F.col("person_std") > 0)
     amt_d = F.col("amt").cast("double")
-    joined = typed.join(stats, "person_name")
+    joined = typed.join(stats.hint("shuffle_hash"), "person_name")
     return joined.where(amt_d > F.col("person_mean") + F.lit(sigmas) * F.col("person_std")).select(
         "job_id",
         "source_file",

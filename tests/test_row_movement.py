@@ -50,6 +50,11 @@ def test_stored_lines_are_compared_by_their_hashes(spark, large):
     assert [r.city for r in left.collect()] == [""]
 
 
+def test_rows_are_not_sorted_to_meet_their_cardholders_usual_amount(spark, large):
+    found = plan(quality.amount_outliers(spark.createDataFrame([line()], SCHEMA)))
+    assert "ShuffledHashJoin" in found and "Sort " not in found
+
+
 def test_more_lines_are_told_apart_by_more_tasks(spark):
     lines = spark.createDataFrame([line(acct_num=str(i % 50)) for i in range(100)], SCHEMA)
     found = quality.dedupe_transactions(lines, task_rows=5)
