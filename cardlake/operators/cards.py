@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from cardlake.functions import sqlparts as S
 from cardlake.functions.labels import APPROVED, DECLINED, LANDED_FIELDS, is_status, normal_form
 from cardlake.functions.parse import amount, event_date, event_month, event_ts
 from cardlake.operators.events import DAY_US
-from cardlake.operators.quality import LINE
+from cardlake.operators.quality import LINE, line_hashes
 
 MONEY = "decimal(22,2)"
+WEEK_US = 7 * DAY_US
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
@@ -28,82 +30,78 @@ def card_transactions(df: DataFrame) -> DataFrame:
     return distinct_lines(df.where(F.col("card_number").isNotNull() & event_ts().isNotNull())).withColumn("ts", event_ts())
 
 
-def _history_totals(moments: DataFrame, spans: dict[str, int], bucket_us: int) -> DataFrame:
-    """Running totals of each card strictly before its moments, and before the start of each span.
+def _with_past(rows: DataFrame, bucket_us: int) -> DataFrame:
+    """``rows`` by card and ``bucket`` of time, with what a bucket must know of earlier ones.
 
-    ``moments`` has ``card_number``, ``us`` and the counts at that time. A total is
-    that of all earlier buckets of time, from a small table with a row per card and
-    bucket, and that of the earlier moments in the same bucket. So no task holds more
-    than one card's bucket, however busy the card.
+    The column ``role`` tells a bucket's ``own`` rows from the others: ``past`` rows are
+    those of the week before, ``last`` is the time of the card's latest row in any earlier
+    bucket, and ``first`` marks the time of the card's first row at a merchant. So no task
+    holds more than one card's bucket and the week before it, however busy the card.
     """
-    counted = ["n", "declined", "cents"]
-    points = moments.select("card_number", "us", F.col("us").alias("asked"), F.lit("now").alias("at"), *counted)
-    for name, span in spans.items():
-        # A question about an earlier moment: what had happened before the span began?
-        nothing = [F.lit(0).cast("bigint").alias(c) for c in counted]
-        points = points.unionByName(
-            moments.select("card_number", (F.col("us") - span).alias("us"), F.col("us").alias("asked"), F.lit(name).alias("at"), *nothing)
-        )
-    points = points.withColumn("bucket", F.floor(F.col("us") / bucket_us))
-    happened = F.when(F.col("n") > 0, F.col("us"))
-
-    buckets = points.groupBy("card_number", "bucket").agg(*[F.sum(c).alias(c) for c in counted], F.max(happened).alias("last"))
-    earlier = Window.partitionBy("card_number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = buckets.select(
-        "card_number",
-        "bucket",
-        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"carried_{c}") for c in counted],
-        F.max("last").over(earlier).alias("carried_last"),
+    rows = rows.withColumn("bucket", F.floor(F.col("us") / bucket_us))
+    own = F.col("later") == 0
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(-(-WEEK_US // bucket_us)))).alias("later")
+    dealt = rows.select("*", ahead).select(
+        "card_number", (F.col("bucket") + F.col("later")).alias("bucket"), "us", "amt", "is_declined", "_h1", "_h2",
+        *[F.when(own, F.col(c)).alias(c) for c in ("job_id", "merch_name")],
+        F.when(own, F.lit("own")).otherwise(F.lit("past")).alias("role"),
     )
-    before = Window.partitionBy("card_number", "bucket").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
-    own = points.select(
-        "card_number", "bucket", "asked", "at",
-        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in counted],
-        F.max(happened).over(before).alias("last"),
-    )
-    return own.join(carried, ["card_number", "bucket"]).select(
-        "card_number",
-        F.col("asked").alias("us"),
-        "at",
-        *[(F.col(c) + F.col(f"carried_{c}")).alias(c) for c in counted],
-        F.coalesce("last", "carried_last").alias("last"),
+    next_active = F.lead("bucket").over(Window.partitionBy("card_number").orderBy("bucket"))
+    last = (
+        rows.groupBy("card_number", "bucket").agg(F.max("us").alias("us"))
+        .select("card_number", next_active.alias("bucket"), "us", F.lit("last").alias("role"))
+        .where(F.col("bucket").isNotNull())
     )
+    visits = rows.where(F.col("merch_name").isNotNull()).groupBy("card_number", "merch_name")
+    first = visits.agg(F.min("us").alias("us"), F.min("bucket").alias("bucket")).withColumn("role", F.lit("first"))
+    every = dealt.unionByName(last, allowMissingColumns=True).unionByName(first, allowMissingColumns=True)
+    return every.repartition("card_number", "bucket")
 
 
-def card_history_features(df: DataFrame, bucket_us: int = DAY_US) -> DataFrame:
+def card_history_features(df: DataFrame, bucket_us: int = WEEK_US) -> DataFrame:
     """Each transaction with what its card had done strictly before it.
 
     Transactions at the same time don't see each other. ``txns_24h`` and
     ``declines_24h`` look back one day and ``amount_7d`` seven, both ends included;
     amounts that are not numbers add nothing.
+
+    Rows move between tasks once, with two hashes of the line to tell copies by.
     """
-    rows = card_transactions(df).withColumn("us", F.unix_micros("ts"))
-    moments = rows.groupBy("card_number", "us").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_status(DECLINED)).alias("declined"),
-        F.coalesce(F.sum((amount() * 100).cast("bigint")), F.lit(0)).alias("cents"),
+    rows = df.where(F.col("card_number").isNotNull() & event_ts().isNotNull()).select(
+        "job_id", "card_number", F.unix_micros(event_ts()).alias("us"), "merch_name", amount().alias("amt"),
+        F.coalesce(is_status(DECLINED), F.lit(False)).alias("is_declined"), *line_hashes(),
     )
-    totals = _history_totals(moments, {"day": DAY_US, "week": 7 * DAY_US}, bucket_us)
+    # All windows read the rows in this one order, so that they are sorted once.
+    line = Window.partitionBy("card_number", "bucket", "us", "merch_name", "role", "_h1", "_h2").orderBy("_h1")
+    points = _with_past(rows, bucket_us).withColumn("copy", F.row_number().over(line)).where("copy = 1")
+    happened = F.col("role").isin("own", "past")
+    cents = F.when(happened, (F.col("amt") * 100).cast("bigint"))
 
-    def at(point: str, value: str) -> Column:
-        return F.max(F.when(F.col("at") == point, F.col(value)))
+    def before(span: int) -> WindowSpec:
+        """All that was more than ``span`` earlier. Such a total grows from row to row and is never taken anew."""
+        return Window.partitionBy("card_number", "bucket").orderBy("us").rangeBetween(Window.unboundedPreceding, -span - 1)
 
-    history = totals.groupBy("card_number", "us").agg(
-        (at("now", "n") - at("day", "n")).alias("txns_24h"),
-        (at("now", "declined") - at("day", "declined")).alias("declines_24h"),
-        (at("now", "cents") - at("week", "cents")).alias("_week_cents"),
-        F.expr("(us - max(CASE WHEN at = 'now' THEN last END)) div 1000000").alias("seconds_since_last"),
-    )
-    first_visits = rows.where(F.col("merch_name").isNotNull()).groupBy("card_number", "merch_name").agg(F.min("us").alias("_first"))
+    def within(span: int, total: Column) -> Column:
+        return F.coalesce(total.over(before(0)), F.lit(0)) - F.coalesce(total.over(before(span)), F.lit(0))
+
+    same_visit = Window.partitionBy("card_number", "bucket", "us", "merch_name")
+    first_visit = F.count_if(F.col("role") == "first").over(same_visit) > 0
     return (
-        rows.join(history, ["card_number", "us"])
-        .join(first_visits, ["card_number", "merch_name"], "left")
+        points.withColumn("known_merchant", F.col("merch_name").isNotNull() & ~first_visit)
+        .select(
+            "*",
+            within(DAY_US, F.count_if(happened)).alias("txns_24h"),
+            within(DAY_US, F.count_if(happened & F.col("is_declined"))).alias("declines_24h"),
+            within(WEEK_US, F.sum(cents)).alias("_week_cents"),
+            F.max("us").over(before(0)).alias("_last"),
+        )
+        .where(F.col("role") == "own")
         .select(
-            "job_id", "card_number", "ts", "merch_name", amount().alias("amt"), "txns_24h", "declines_24h",
+            "job_id", "card_number", F.timestamp_micros("us").alias("ts"), "merch_name", "amt", "txns_24h", "declines_24h",
             (F.col("_week_cents").cast("decimal(22,0)") / 100).cast(MONEY).alias("amount_7d"),
-            "seconds_since_last",
-            F.coalesce(F.col("_first") < F.col("us"), F.lit(False)).alias("known_merchant"),
-            F.coalesce(is_status(DECLINED), F.lit(False)).alias("is_declined"),
+            F.expr("(us - _last) div 1000000").alias("seconds_since_last"),
+            "known_merchant",
+            "is_declined",
         )
     )
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardlake.operators import learn, quality, reports
+from cardlake.operators import cards, learn, quality, reports
 from cardlake.plans import warehouse
 from cardlake.session import work_path
 from cardlake.streaming import jobs
@@ -61,3 +61,11 @@ def test_more_lines_are_told_apart_by_more_tasks(spark):
     assert "HashAggregate" not in plan(found).split("Exchange", 1)[1]
     assert found.rdd.getNumPartitions() == 21
     assert [r.copies for r in found.collect()] == [2] * 50
+
+
+def test_card_histories_move_rows_once(spark, large):
+    """Whole lines stay where they are, and histories are not joined to rows."""
+    found = plan(cards.card_history_features(spark.createDataFrame([line()], SCHEMA)))
+    assert "Join" not in found
+    moved = [m for m in re.findall(r"Exchange hashpartitioning\((.*?)\)", found)]
+    assert moved and not any("acct_num" in m for m in moved)
