@@ -306,20 +306,31 @@ def landing_monitor(stream: DataFrame, table: str, checkpoint: str, once: bool =
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
 
-def _not_passed_on(lines: DataFrame, table: str, epoch: int) -> DataFrame:
+def _once(rows: DataFrame) -> DataFrame:
+    """Each line once with its first landing time and its hashes.
+
+    The hashes say which task gets a line, so ``_not_passed_on`` finds it in its place.
+    """
+    dealt = rows.select(*quality.LINE, "landed_at", *quality.line_hashes()).repartition("_h1", "_h2")
+    return dealt.groupBy("_h1", "_h2", *quality.LINE).agg(F.min("landed_at").alias("first_landed_at"))
+
+
+def _not_passed_on(lines: DataFrame, table: str, epoch: int, received: DataFrame | None = None) -> DataFrame:
     """Without lines that earlier epochs stored in ``table`` for the same batches.
 
     Stored lines are compared by their hashes, so their text isn't moved again.
+    ``received`` are rows that name the batches of the lines at less cost than these.
     """
-    jobs = [r.job_id for r in lines.select("job_id").distinct().collect()]
+    jobs = [r.job_id for r in (lines if received is None else received).select("job_id").distinct().collect()]
+    hashed = lines if "_h1" in lines.columns else lines.select("*", *quality.line_hashes())
     try:
         stored = lines.sparkSession.read.schema(DEDUPED_SCHEMA).parquet(table)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return lines
+        return hashed.drop("_h1", "_h2")
     seen = stored.where(F.col("job_id").isin(jobs) & (F.col("epoch") < epoch)).select(*quality.line_hashes())
-    return lines.select("*", *quality.line_hashes()).join(seen, ["_h1", "_h2"], "left_anti").select(*lines.columns)
+    return hashed.join(seen, ["_h1", "_h2"], "left_anti").drop("_h1", "_h2")
 
 
 def dedupe_landing(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -332,8 +343,7 @@ def dedupe_landing(stream: DataFrame, table: str, checkpoint: str, once: bool =
     """
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        lines = batch.groupBy(*quality.LINE).agg(F.min("landed_at").alias("first_landed_at"))
-        _epoch_write(_not_passed_on(lines, table, epoch), table, epoch, ("job_id",))
+        _epoch_write(_not_passed_on(_once(batch), table, epoch, batch), table, epoch, ("job_id",))
 
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
@@ -349,12 +359,13 @@ def validated_load(stream: DataFrame, fields: list[Field], table: str, checkpoin
     """
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        checked = conform.with_failed_fields(batch, fields)
-        bad = F.size("failed_fields") > 0
-        quarantined = checked.where(bad).select("source_file", *LANDED_FIELDS, "failed_fields", "job_id")
+        bad = conform.breaks_a_rule(fields)
+        quarantined = conform.with_failed_fields(batch.where(bad), fields).select(
+            "source_file", *LANDED_FIELDS, "failed_fields", "job_id"
+        )
         _epoch_write(quarantined, f"{table}/quarantine", epoch, ("job_id",))
-        lines = checked.where(~bad).groupBy(*quality.LINE).agg(F.min("landed_at").alias("first_landed_at"))
-        _epoch_write(_not_passed_on(lines, f"{table}/clean", epoch), f"{table}/clean", epoch, ("job_id",))
+        lines = _not_passed_on(_once(batch.where(~bad)), f"{table}/clean", epoch, batch)
+        _epoch_write(lines, f"{table}/clean", epoch, ("job_id",))
         received = batch.groupBy("job_id").agg(F.count(F.lit(1)).alias("landed_rows"))
         _epoch_write(received, f"{table}/received", epoch)
 

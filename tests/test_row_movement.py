@@ -69,3 +69,12 @@ def test_card_histories_move_rows_once(spark, large):
     assert "Join" not in found
     moved = [m for m in re.findall(r"Exchange hashpartitioning\((.*?)\)", found)]
     assert moved and not any("acct_num" in m for m in moved)
+
+
+def test_new_lines_move_once_to_be_compared_with_stored_ones(spark, large):
+    path = work_path(spark, "test_moved_once", fresh=True)
+    rows = spark.createDataFrame([line(city="a"), line(city="b"), line(city="b", day=2)], SCHEMA)
+    jobs._epoch_write(jobs._not_passed_on(jobs._once(rows.where("city = 'a'")), path, 0), path, 0, ("job_id",))
+    left = jobs._not_passed_on(jobs._once(rows), path, 1, rows)
+    assert len(re.findall(r"Exchange hashpartitioning", plan(left))) == 2  # the new lines, and the hashes of the stored ones
+    assert [(r.city, r.first_landed_at.day) for r in left.collect()] == [("b", 1)]
